@@ -17,12 +17,13 @@ def _col(c: Column | str) -> Column:
 def yyyymmdd_to_date(c: Column | str) -> Column:
     """A YYYYMMDD integer as a date; 0, null or an impossible date gives null."""
     text = F.lpad(_col(c).cast("string"), 8, "0")
-    return F.when(_col(c) > 0, F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(_col(c) > 0, F.try_to_date(text, "yyyyMMdd"))
 
 
 def session_date(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:
-    """The exchange-local calendar date of a UTC instant."""
-    return F.to_date(F.from_utc_timestamp(_col(ts), tz))
+    """The exchange-local calendar date of a UTC instant, whatever the session zone."""
+    local_micros = F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
+    return F.date_from_unix_date(F.floor(local_micros / F.lit(86_400_000_000)).cast("int"))
 
 
 _LONG_DATE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
@@ -37,12 +38,12 @@ def parse_event_date(c: Column | str) -> Column:
     """
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     long_form = F.coalesce(
-        F.try_to_date(text, F.lit("MMMM d, yyyy")),
-        F.try_to_date(text, F.lit("MMM d, yyyy")),
+        F.try_to_date(text, "MMMM d, yyyy"),
+        F.try_to_date(text, "MMM d, yyyy"),
     )
     return (
         F.when(text.rlike(_LONG_DATE), long_form)
-        .when(text.rlike(_ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        .when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
     )
 
 

@@ -1,0 +1 @@
+"""Rerunnable batch jobs: backfill, new quarters, price updates, refreshes."""

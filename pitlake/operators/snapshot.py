@@ -205,3 +205,83 @@ def strict_adjusted_close(keyed_bars: DataFrame, splits: DataFrame) -> DataFrame
         "strict_close_adj",
         F.try_divide(F.col("bar.close_unadj"), divisor_after(F.col("bar.bar_date"), known)),
     ).drop("splits")
+
+
+def strict_snapshot_keys(keys: DataFrame, tables: StoreTables, gap_days: int = 10) -> DataFrame:
+    """Snapshots under the no-lookahead rules for distinct (ticker, as_of_date) keys.
+
+    Replaces, from the default snapshot: close_adj (splits known on the
+    date only), last_trading_date and is_delisted (last bar up to the date;
+    delisted when it trails the market's last session by over ``gap_days``),
+    the balance sheet (each tag's newest period as known), the TTM fields
+    and what derives from them, and the future index exit (null).
+    """
+    from pitlake.operators.strict import (
+        strict_balance_states,
+        strict_ttm_fields,
+        strict_ttm_for_keys,
+    )
+
+    base = snapshot_keys(keys, tables)
+    price = strict_adjusted_close(price_as_of(keys, tables.prices), tables.splits)
+    mk = market_last_dates(keys, tables.prices)
+    pr = price.join(mk, "as_of_date", "left").select(
+        "ticker",
+        "as_of_date",
+        "strict_close_adj",
+        F.col("bar.bar_date").alias("s_last"),
+        F.coalesce(
+            F.col("bar.bar_date").isNotNull() & (F.datediff("market_last", F.col("bar.bar_date")) > gap_days),
+            F.lit(False),
+        ).alias("s_delisted"),
+    )
+    kc = keys.join(resolve_cik(tables.cik_map), "ticker")
+    bal_states = strict_balance_states(tables.fundamentals)
+    bal_key = asof_backward(
+        kc.select("cik", "as_of_date").distinct(), bal_states, ["cik"], "as_of_date", "state_date",
+        [c for c in bal_states.columns if c not in ("cik", "state_date")], "b",
+    )
+    ttm = strict_ttm_fields(strict_ttm_for_keys(kc, tables.fundamentals))
+    fund = (
+        kc.join(bal_key, ["cik", "as_of_date"], "left")
+        .join(ttm, ["cik", "as_of_date"], "left")
+        .select(
+            "ticker", "as_of_date",
+            *[F.col(f"b.{c}").alias(f"s_{c}") for c in ("total_assets", "total_liabilities", "stockholders_equity",
+                                                      "cash_and_equivalents", "long_term_debt")],
+            *[F.col(c).alias(f"s_{c}") for c in ("revenue_ttm", "net_income_ttm", "eps_basic_ttm", "eps_diluted_ttm",
+                                                  "operating_income_ttm", "operating_cash_flow_ttm", "capex_ttm")],
+        )
+    )
+    from pitlake.operators.fundamentals import free_cash_flow
+
+    j = base.join(pr, ["ticker", "as_of_date"], "left").join(fund, ["ticker", "as_of_date"], "left")
+    replaced = {
+        "close_adj": F.col("strict_close_adj"),
+        "last_trading_date": F.col("s_last"),
+        "is_delisted": F.coalesce("s_delisted", F.lit(False)),
+        "sp500_exit_date": F.lit(None).cast("date"),
+        "free_cash_flow_ttm": free_cash_flow(F.col("s_operating_cash_flow_ttm"), F.col("s_capex_ttm")),
+    }
+    for c in ("total_assets", "total_liabilities", "stockholders_equity", "cash_and_equivalents", "long_term_debt",
+              "revenue_ttm", "net_income_ttm", "eps_basic_ttm", "eps_diluted_ttm", "operating_income_ttm",
+              "operating_cash_flow_ttm", "capex_ttm"):
+        replaced[c] = F.col(f"s_{c}")
+    mcap, pe, pb = valuation(F.col("close"), F.col("shares_outstanding"), F.col("s_eps_basic_ttm"),
+                             F.col("s_stockholders_equity"))
+    replaced.update({"market_cap": mcap, "pe_ratio": pe, "pb_ratio": pb})
+    cols = []
+    for name in SNAPSHOT_COLUMNS:
+        cols.append(replaced[name].alias(name) if name in replaced else F.col(name))
+    return j.select(*cols)
+
+
+def strict_point_in_time_snapshot(requests: DataFrame, tables: StoreTables, gap_days: int = 10) -> DataFrame:
+    """Strict snapshot of every request; unmatched requests get defaults."""
+    ans = strict_snapshot_keys(distinct_keys(requests), tables, gap_days)
+    return _defaults_for(requests.select("request_id", "ticker", "as_of_date"), ans, ["request_id"])
+
+
+def strict_snapshots_for(keys: DataFrame, tables: StoreTables, gap_days: int = 10) -> DataFrame:
+    k = distinct_keys(keys)
+    return _defaults_for(k, strict_snapshot_keys(k, tables, gap_days), []).select(*SNAPSHOT_COLUMNS)

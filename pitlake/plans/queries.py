@@ -454,3 +454,47 @@ def top_market_cap(spark: SparkSession, root: str, dates: Sequence | None = None
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["SNAPSHOT_COLUMNS"]
+
+
+# ---------------------------------------------------------------- strict mode
+
+
+def strict_ttm(spark: SparkSession, root: str) -> DataFrame:
+    """Per request and flow tag, the no-lookahead TTM that prefers the newest information."""
+    from pitlake.operators.strict import strict_ttm_for_keys
+
+    lt = Landed(spark, root)
+    rc = _request_cik(lt)
+    per = strict_ttm_for_keys(rc, lt.fundamentals())
+    return rc.join(per, ["cik", "as_of_date"]).select("request_id", "tag", "ttm")
+
+
+def strict_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """Per request, each balance tag's newest period as known on the date."""
+    from pitlake.operators.asof import asof_backward
+    from pitlake.operators.strict import strict_balance_states
+
+    lt = Landed(spark, root)
+    rc = _request_cik(lt)
+    st = strict_balance_states(lt.fundamentals())
+    fields = [c for c in st.columns if c not in ("cik", "state_date")]
+    m = asof_backward(
+        rc.select("cik", "as_of_date").where(F.col("cik").isNotNull() & F.col("as_of_date").isNotNull()).distinct(),
+        st, ["cik"], "as_of_date", "state_date", fields, "b",
+    )
+    return rc.join(m, ["cik", "as_of_date"], "left").select("request_id", *[F.col(f"b.{c}").alias(c) for c in fields])
+
+
+def strict_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every request's snapshot under the no-lookahead rules."""
+    lt = Landed(spark, root)
+    return sn.strict_point_in_time_snapshot(lt.requests(), lt.store())
+
+
+def strict_universe_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
+    """Strict snapshots of every ticker that had traded by the date."""
+    lt = Landed(spark, root)
+    store = lt.store()
+    d = _date(as_of_date)
+    keys = store.prices.where(F.col("date") <= F.lit(d)).select("ticker").distinct().withColumn("as_of_date", F.lit(d))
+    return sn.strict_snapshots_for(keys, store)

@@ -195,3 +195,32 @@ def seed_members(changes: DataFrame, constituents: DataFrame) -> DataFrame:
         .otherwise(F.date_sub(start, 1))
         .alias("date"),
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_price_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed bar files into a new store; the stored prices at the end."""
+    from pitlake.streaming.jobs import stream_price_updates as run
+
+    lt = Landed(spark, root)
+    return run(spark, root, lt.splits(), _store(spark), scratch_folder(spark, "stream-prices"),
+               glob="price_bars.parquet")
+
+
+def stream_snapshot_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the landed lookup requests as a stream against the store; all answers."""
+    from pitlake.streaming.jobs import stream_snapshot_requests as run
+
+    lt = Landed(spark, root)
+    return run(spark, root, lt.store(), scratch_folder(spark, "answers"), scratch_folder(spark, "stream-requests"),
+               glob="lookup_requests.parquet")
+
+
+def stream_new_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed filing index and fact files into stored fundamentals."""
+    from pitlake.streaming.jobs import stream_new_filings as run
+
+    return run(spark, root, _store(spark), scratch_folder(spark, "stream-filings"),
+               filings_glob="filings.parquet", facts_glob="filing_facts.parquet")

@@ -11,7 +11,7 @@ from pitlake.operators.fundamentals import build_fundamentals
 from pitlake.operators.membership import membership_timeline
 from pitlake.operators.prices import process_prices
 from pitlake.operators.snapshot import StoreTables
-from pitlake.session import configure
+from pitlake.session import configure, materialize
 from pitlake.sources.landed import (
     load,
     read_cik_map,
@@ -80,10 +80,19 @@ class Landed:
         return membership_timeline(self.changes())
 
     def store(self) -> StoreTables:
-        return StoreTables(
-            prices=self.prices(),
-            spells=self.spells(),
-            cik_map=self.cik_map(),
-            fundamentals=self.fundamentals(),
-            splits=self.splits(),
+        """The stored tables derived from the landed ones, each computed once.
+
+        The derived tables are written once under the shared checkpoint
+        folder and read back, as a written store would be, so the many
+        lookups of a snapshot plan read them instead of re-deriving them.
+        """
+        sp = self.spark
+        tables = StoreTables(
+            prices=materialize(sp, self.prices(), "prices"),
+            spells=materialize(sp, self.spells(), "spells"),
+            cik_map=materialize(sp, self.cik_map(), "cik-map"),
+            fundamentals=materialize(sp, self.fundamentals(), "fundamentals"),
+            splits=materialize(sp, self.splits(), "splits"),
         )
+        tables.history = materialize(sp, tables.fundamentals_history(), "fundamentals-history")
+        return tables

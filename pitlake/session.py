@@ -61,6 +61,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage with a single computation of the plan; a lost
+    executor is recovered by re-reading the written files.
+    """
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

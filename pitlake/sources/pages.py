@@ -206,11 +206,6 @@ def _header_name(h) -> F.Column:
     )
 
 
-def _column_by_name(names: F.Column, cells: F.Column, target: str) -> F.Column:
-    pos = F.array_position(names, F.lit(target))
-    return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
-
-
 def _clean_name(c: F.Column) -> F.Column:
     t = F.regexp_replace(c, r"^\s+|\s+$", "")
     return F.when(t != "", t)
@@ -220,13 +215,18 @@ def normalize_changes(rows: DataFrame) -> DataFrame:
     """Map change-table headers to named columns, parse dates, clean tickers, drop undated rows."""
     from pitlake.functions.tickers import clean_ticker
 
-    names = F.transform("headers", _header_name)
-    named = rows.select(
+    targets = ("date", "ticker_added", "name_added", "ticker_removed", "name_removed")
+    with_names = rows.select("page_id", "seq", "cells", F.transform("headers", _header_name).alias("names"))
+    positions = with_names.select(
+        "page_id", "seq", "cells",
+        *[F.array_position("names", F.lit(t)).cast("int").alias(f"_p_{t}") for t in targets],
+    )
+    named = positions.select(
         "page_id",
         "seq",
         *[
-            _column_by_name(names, F.col("cells"), t).alias(t)
-            for t in ("date", "ticker_added", "name_added", "ticker_removed", "name_removed")
+            F.when(F.col(f"_p_{t}") > 0, F.try_element_at("cells", F.col(f"_p_{t}"))).alias(t)
+            for t in targets
         ],
     )
     return named.select(

@@ -82,17 +82,17 @@ class Landed:
     def store(self) -> StoreTables:
         """The stored tables derived from the landed ones, each computed once.
 
-        The derived tables are written once under the shared checkpoint
-        folder and read back, as a written store would be, so the many
-        lookups of a snapshot plan read them instead of re-deriving them.
+        The derived tables that a snapshot plan reads several times (prices,
+        spells, fundamentals states) are written once under the shared
+        checkpoint folder and read back, as a written store would be.
         """
         sp = self.spark
         tables = StoreTables(
             prices=materialize(sp, self.prices(), "prices"),
             spells=materialize(sp, self.spells(), "spells"),
-            cik_map=materialize(sp, self.cik_map(), "cik-map"),
-            fundamentals=materialize(sp, self.fundamentals(), "fundamentals"),
-            splits=materialize(sp, self.splits(), "splits"),
+            cik_map=self.cik_map(),
+            fundamentals=self.fundamentals(),
+            splits=self.splits(),
         )
         tables.history = materialize(sp, tables.fundamentals_history(), "fundamentals-history")
         return tables

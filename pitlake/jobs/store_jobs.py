@@ -19,7 +19,7 @@ from pitlake.operators.membership import limit_universe, membership_timeline
 from pitlake.operators.prices import adjust, clean_bars, gap_flags, latest_delivery
 from pitlake.plans.landed import Landed
 from pitlake.schemas import PRICE_COLUMNS
-from pitlake.session import checkpoint_root, scratch_folder
+from pitlake.session import checkpoint_root, materialize, scratch_folder
 from pitlake.sources.archives import quarter_completeness
 from pitlake.sources.pages import extract_change_tables, newest_page, normalize_changes
 from pitlake.store.writers import (
@@ -200,7 +200,7 @@ def update_prices(spark: SparkSession, landed_root: str, store_root: str,
         "price_gap_flag",
     ).select(*PRICE_COLUMNS)
     name = batch or f"update-{cutoff:%Y-%m-%dT%H%M%S}"
-    staged = out.checkpoint()
+    staged = materialize(spark, out, "price-update")
     if staged.limit(1).count() > 0:
         write_prices(spark, staged, store_root, name)
     return current_prices(spark, store_root)
@@ -242,6 +242,6 @@ def refresh_membership(spark: SparkSession, landed_root: str, store_root: str) -
     checkpoint_root(spark)
     lt = Landed(spark, landed_root)
     spells = membership_timeline(normalize_changes(extract_change_tables(newest_page(lt.pages()))))
-    staged = spells.checkpoint()
+    staged = materialize(spark, spells, "membership")
     write_membership(spark, staged, store_root)
     return read_membership(spark, store_root)

@@ -65,3 +65,38 @@ def asof_backward(
         .where(F.col("_asof_k") == 1)
         .select(*by, F.col("_asof_t").alias(key_time), match_col)
     )
+
+
+def asof_backward_bounded(
+    keys: DataFrame,
+    data: DataFrame,
+    by: Sequence[str],
+    key_time: str,
+    data_time: str,
+    payload: Sequence[str],
+    match_col: str = "match",
+    lookback_days: int = 10,
+) -> DataFrame:
+    """``asof_backward`` that first reads only recent data, then the rest for misses.
+
+    Phase one uses data dated from ``lookback_days`` before the earliest key
+    up to the latest key: on a store partitioned by date this prunes to a
+    few partitions for a single-date lookup, and never reads data dated
+    after every key.  Keys without a match there can only match data older
+    than that window, so phase two runs the same as-of join on the older
+    data of those keys' groups alone.  The answer equals ``asof_backward``.
+    """
+    by = list(by)
+    k = keys.select(*by, key_time).where(F.col(key_time).isNotNull())
+    bounds = k.agg(F.min(key_time).alias("lo"), F.max(key_time).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return asof_backward(k, data, by, key_time, data_time, payload, match_col)
+    lo = F.date_sub(F.lit(bounds["lo"]), lookback_days)
+    hi = F.lit(bounds["hi"])
+    t = F.col(data_time)
+    recent = asof_backward(k, data.where((t >= lo) & (t <= hi)), by, key_time, data_time, payload, match_col)
+    found = recent.where(F.col(match_col).isNotNull())
+    missing = recent.where(F.col(match_col).isNull()).select(*by, key_time)
+    older = data.where(t < lo).join(missing.select(*by).distinct(), by, "left_semi")
+    rest = asof_backward(missing, older, by, key_time, data_time, payload, match_col)
+    return found.unionByName(rest)

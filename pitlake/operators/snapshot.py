@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlake.operators.asof import asof_backward
+from pitlake.operators.asof import asof_backward, asof_backward_bounded
 from pitlake.operators.fundamentals import (
     FUNDAMENTAL_FIELDS,
     fundamentals_history,
@@ -57,6 +57,23 @@ class StoreTables:
         return self.history
 
 
+def open_tables(spark, store_root: str) -> StoreTables:
+    """The snapshot inputs of a written store (see ``pitlake.store``).
+
+    Prices are read through their date partitions, so date filters of the
+    lookups prune folders; one row per (ticker, date) across batches.
+    """
+    from pitlake.store.writers import current_prices, read_fundamentals, read_membership, table_path
+
+    return StoreTables(
+        prices=current_prices(spark, store_root),
+        spells=read_membership(spark, store_root),
+        cik_map=spark.read.parquet(table_path(store_root, "cik_map")),
+        fundamentals=read_fundamentals(spark, store_root),
+        splits=spark.read.parquet(table_path(store_root, "splits")),
+    )
+
+
 def distinct_keys(requests: DataFrame) -> DataFrame:
     """Distinct non-null (ticker, as_of_date) pairs of a request table."""
     return (
@@ -66,10 +83,20 @@ def distinct_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-def price_as_of(keys: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per key: the newest stored bar on or before its date, however old (null if none)."""
+# Days before the earliest request date read in the first as-of pass.
+PRICE_LOOKBACK_DAYS = 10
+
+
+def price_as_of(keys: DataFrame, prices: DataFrame, lookback_days: int = PRICE_LOOKBACK_DAYS) -> DataFrame:
+    """Per key: the newest stored bar on or before its date, however old (null if none).
+
+    Bars near the request dates are searched first and older history only
+    for the tickers still unmatched, so a single-date lookup over a
+    date-partitioned store reads a few partitions; the answer has no
+    staleness limit either way.
+    """
     data = prices.select("ticker", "date", F.col("date").alias("bar_date"), *PRICE_PAYLOAD[1:])
-    return asof_backward(keys, data, ["ticker"], "as_of_date", "date", PRICE_PAYLOAD, "bar")
+    return asof_backward_bounded(keys, data, ["ticker"], "as_of_date", "date", PRICE_PAYLOAD, "bar", lookback_days)
 
 
 def price_fields(bar: Column, as_of: Column) -> list[Column]:

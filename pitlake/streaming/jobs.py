@@ -9,7 +9,7 @@ from pitlake.operators.fundamentals import build_fundamentals
 from pitlake.operators.prices import adjust, clean_bars, gap_flags, latest_delivery
 from pitlake.operators.snapshot import StoreTables, point_in_time_snapshot
 from pitlake.schemas import PRICE_COLUMNS
-from pitlake.session import checkpoint_root
+from pitlake.session import checkpoint_root, materialize
 from pitlake.sources.landed import read_numeric_facts, read_raw_bars, read_submissions
 from pitlake.store.writers import read_fundamentals, table_exists, table_path, write_fundamentals
 
@@ -64,11 +64,11 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
     sample = spark.read.option("pathGlobFilter", glob).parquet(landing)
     deliveries = table_path(store_root, "deliveries")
     prices_path = table_path(store_root, "prices_current")
-    split_rows = splits.checkpoint()
+    split_rows = materialize(spark, splits, "stream-splits")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         new = latest_delivery(clean_bars(read_raw_bars(batch))).withColumn("bucket", _bucket(n=buckets))
-        new = new.checkpoint()
+        new = materialize(spark, new, "stream-new-bars")
         hit = new.select("bucket").distinct()
         if hit.limit(1).count() == 0:
             return
@@ -77,7 +77,7 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
             merged = latest_delivery(old.drop("bucket").unionByName(new.drop("bucket")))
         else:
             merged = new.drop("bucket")
-        merged = merged.withColumn("bucket", _bucket(n=buckets)).checkpoint()
+        merged = materialize(spark, merged.withColumn("bucket", _bucket(n=buckets)), "stream-merged-bars")
         _replace_buckets(spark, merged, deliveries)
         flagged = gap_flags(merged.drop("bucket"))
         prices = adjust(flagged.withColumnRenamed("close", "close_unadj"), split_rows).select(
@@ -101,19 +101,18 @@ def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTab
                              checkpoint: str, glob: str = "lookup_requests*.parquet") -> DataFrame:
     """Answer lookup requests arriving as files against a static store.
 
-    The store's derived tables are checkpointed once before the stream
-    starts; each micro-batch's answers are written as partition
+    The store's derived tables are written once before the stream starts; each micro-batch's answers are written as partition
     ``epoch=<id>``, replaced if the batch is replayed, so every request_id
     appears exactly once.
     """
     checkpoint_root(spark)
     static = StoreTables(
-        prices=tables.prices.checkpoint(),
-        spells=tables.spells.checkpoint(),
-        cik_map=tables.cik_map.checkpoint(),
+        prices=materialize(spark, tables.prices, "stream-prices"),
+        spells=materialize(spark, tables.spells, "stream-spells"),
+        cik_map=materialize(spark, tables.cik_map, "stream-cik-map"),
         fundamentals=tables.fundamentals,
         splits=tables.splits,
-        history=tables.fundamentals_history().checkpoint(),
+        history=materialize(spark, tables.fundamentals_history(), "stream-states"),
     )
     sample = spark.read.option("pathGlobFilter", glob).parquet(landing)
 
@@ -156,7 +155,7 @@ def stream_new_filings(spark: SparkSession, landing: str, store_root: str, check
     fact_cols = [f.name for f in facts_schema.fields]
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        b = batch.checkpoint()
+        b = materialize(spark, batch, "stream-filing-rows")
         kinds = {r["_kind"] for r in b.select("_kind").distinct().collect()}
         for kind, cols, path in (("sub", sub_cols, raw_subs), ("num", fact_cols, raw_facts)):
             if kind not in kinds:
@@ -175,7 +174,7 @@ def stream_new_filings(spark: SparkSession, landing: str, store_root: str, check
             return
         s = spark.read.parquet(raw_subs).join(F.broadcast(touched), "source_quarter", "left_semi").drop("epoch")
         f = spark.read.parquet(raw_facts).join(F.broadcast(touched), "source_quarter", "left_semi").drop("epoch")
-        fund = build_fundamentals(read_submissions(s), read_numeric_facts(f)).checkpoint()
+        fund = materialize(spark, build_fundamentals(read_submissions(s), read_numeric_facts(f)), "stream-quarters")
         if fund.limit(1).count() > 0:
             write_fundamentals(spark, fund, store_root)
 

@@ -16,8 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.functions.dates import quarter_first_day
-
 LANDING_ROOT = "landing/financial-statements"
 # Member files a quarter needs before it can be loaded, in reporting order.
 REQUIRED_FILES = ("sub.txt", "num.txt", "tag.txt")
@@ -56,6 +54,13 @@ def pending_quarters(listing: DataFrame, stored: DataFrame | Iterable[str] = (),
     return comp.where(~F.col("quarter").isin(done)) if done else comp
 
 
+def _first_day(label: str) -> dt.date | None:
+    """First day of the quarter named 'YYYYqN'; None for a malformed label."""
+    if len(label) != 6 or label[4] != "q" or not label[:4].isdigit() or label[5] not in "1234":
+        return None
+    return dt.date(int(label[:4]), 3 * int(label[5]) - 2, 1)
+
+
 def quarter_calendar(spark: SparkSession, listing: DataFrame, start: str = "2009q2", end: str = "2025q4",
                      today: dt.date | str = dt.date(2026, 1, 10), root: str = LANDING_ROOT) -> DataFrame:
     """Quarters from start to end whose data sets are due by ``today``, and whether each landed.
@@ -65,11 +70,11 @@ def quarter_calendar(spark: SparkSession, listing: DataFrame, start: str = "2009
     """
     if isinstance(today, str):
         today = dt.date.fromisoformat(today)
-    bounds = spark.range(1).select(
-        quarter_first_day(F.lit(start)).alias("s"), quarter_first_day(F.lit(end)).alias("e")
-    )
-    qs = bounds.where(F.col("s") <= F.col("e")).select(
-        F.explode(F.sequence("s", "e", F.expr("interval 3 months"))).alias("first_day")
+    s, e = _first_day(start), _first_day(end)
+    if s is None or e is None or s > e:
+        return spark.createDataFrame([], "quarter string, landed boolean")
+    qs = spark.range(1).select(
+        F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("interval 3 months"))).alias("first_day")
     )
     due = F.date_add(F.add_months("first_day", 2), PUBLICATION_LAG_DAYS)
     cal = qs.where(F.lit(today) >= due).select(
@@ -123,7 +128,7 @@ def archive_table(lines: DataFrame, member: str) -> DataFrame:
     m = lines.where(F.col("member") == member)
     header = m.where(F.col("line_no") == 0).select("archive", F.split("line", "\t").alias("header"))
     body = m.where(F.col("line_no") > 0).join(header, "archive")
-    return body.select(
-        "archive",
-        F.map_from_arrays("header", F.split("line", "\t", -1)).alias("row"),
-    )
+    fields = F.split("line", "\t", -1)
+    # Pair each header name with its field; a short line gives nulls, extra fields are cut.
+    entries = F.transform("header", lambda h, i: F.struct(h.alias("key"), F.try_element_at(fields, i + 1).alias("value")))
+    return body.select("archive", F.map_from_entries(entries).alias("row"))

@@ -141,8 +141,14 @@ def key_fundamentals(keys: DataFrame, tables: StoreTables) -> DataFrame:
     """Per key: cik and the fundamentals state in force on its date (null fields if none)."""
     cik = resolve_cik(tables.cik_map)
     kc = keys.join(cik, "ticker", "left")
-    st = request_state(kc, tables.fundamentals_history().select("cik", F.col("filed_date").alias("state_date")))
-    hist = tables.fundamentals_history().withColumnRenamed("filed_date", "state_date")
+    if tables.history is not None:
+        history = tables.history
+    else:
+        # Only the requested companies' filing states are built.
+        wanted = kc.select("cik").where(F.col("cik").isNotNull()).distinct()
+        history = fundamentals_history(tables.fundamentals.join(wanted, "cik", "left_semi"))
+    st = request_state(kc, history.select("cik", F.col("filed_date").alias("state_date")))
+    hist = history.withColumnRenamed("filed_date", "state_date")
     return (
         kc.join(st, ["cik", "as_of_date"], "left")
         .join(hist, ["cik", "state_date"], "left")

@@ -318,3 +318,35 @@ def strict_point_in_time_snapshot(requests: DataFrame, tables: StoreTables, gap_
 def strict_snapshots_for(keys: DataFrame, tables: StoreTables, gap_days: int = 10) -> DataFrame:
     k = distinct_keys(keys)
     return _defaults_for(k, strict_snapshot_keys(k, tables, gap_days), []).select(*SNAPSHOT_COLUMNS)
+
+
+def stale_prices(keys: DataFrame, prices: DataFrame, max_sessions: int = 5) -> DataFrame:
+    """Keys whose last bar trails the market by more than ``max_sessions`` sessions.
+
+    Sessions are the distinct stored dates of any ticker.  Each session gets
+    its position in that calendar (one ordered pass over at most one row
+    per day); the staleness of a key is the position of the market's last
+    session on its date minus that of its own last bar.  Keys with no bar
+    at all are reported with null bar date and staleness.
+    """
+    sessions = prices.select("date").distinct()
+    w = Window.orderBy("date")
+    indexed = sessions.select("date", F.row_number().over(w).alias("pos"))
+    bar = price_as_of(keys, prices)
+    d = keys.select("as_of_date").distinct().withColumn("_all", F.lit(0))
+    cal = indexed.withColumn("_all", F.lit(0))
+    market = asof_backward(d, cal, ["_all"], "as_of_date", "date", ["pos"], "m").select(
+        "as_of_date", F.col("m.pos").alias("market_pos")
+    )
+    j = (
+        bar.join(market, "as_of_date", "left")
+        .join(indexed.withColumnRenamed("date", "bar_date").withColumnRenamed("pos", "bar_pos"),
+              F.col("bar.bar_date") == F.col("bar_date"), "left")
+    )
+    stale = F.col("market_pos") - F.col("bar_pos")
+    return j.where(F.col("bar").isNull() | (stale > max_sessions)).select(
+        "as_of_date",
+        "ticker",
+        F.col("bar.bar_date").alias("bar_date"),
+        stale.cast("int").alias("sessions_stale"),
+    )

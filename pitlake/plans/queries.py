@@ -20,7 +20,6 @@ from pitlake.operators import membership as mb
 from pitlake.operators import prices as pr
 from pitlake.operators import snapshot as sn
 from pitlake.plans.landed import Landed
-from pitlake.schemas import SNAPSHOT_COLUMNS
 from pitlake.sources.pages import extract_change_tables, normalize_changes
 
 # Default request date of the single-date reports.
@@ -111,10 +110,6 @@ def _batched_splits(splits: DataFrame, bars: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- price lookups
 
 
-def _keys(lt: Landed) -> DataFrame:
-    return sn.distinct_keys(lt.requests())
-
-
 def price_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the last stored bar on or before its date, however old; no row without one."""
     lt = Landed(spark, root)
@@ -453,8 +448,6 @@ def top_market_cap(spark: SparkSession, root: str, dates: Sequence | None = None
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["SNAPSHOT_COLUMNS"]
-
 
 # ---------------------------------------------------------------- strict mode
 
@@ -498,3 +491,17 @@ def strict_universe_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF
     d = _date(as_of_date)
     keys = store.prices.where(F.col("date") <= F.lit(d)).select("ticker").distinct().withColumn("as_of_date", F.lit(d))
     return sn.strict_snapshots_for(keys, store)
+
+
+def stale_member_prices(spark: SparkSession, root: str, dates: Sequence | None = None,
+                        max_sessions: int = 5) -> DataFrame:
+    """Index members whose last price trails the market by more than ``max_sessions`` sessions.
+
+    A data-quality report over a calendar of dates (default every month end
+    2000-2025): these are the members whose snapshots carry a stale-price
+    warning for more than a few sessions, or have no price at all.
+    """
+    lt = Landed(spark, root)
+    prices = lt.prices()
+    d = mb.dates_frame(spark, dates or month_ends(PANEL_START, PANEL_END))
+    return sn.stale_prices(mb.constituents_on(d, lt.spells()), prices, max_sessions)

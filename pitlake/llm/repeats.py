@@ -250,9 +250,10 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare:
     """
     ws = Workspace(spark, "repeats")
     places = ws.write(docs.mapInArrow(_pieces(unit), "anchor long, content long, doc_id long, start int, n int"), "places")
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join can split the rows of a very common anchor.
+    shared = ws.write(places.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     places = ws.write(places.join(shared, "anchor", "left_semi"), "shared")
-    ws.drop("places")
+    ws.drop("places", "anchors")
     kinds = ws.write(
         places.groupBy("anchor", "content").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")), "kinds")

@@ -15,9 +15,8 @@ def _col(c: Column | str) -> Column:
 
 
 def yyyymmdd_to_date(c: Column | str) -> Column:
-    """A YYYYMMDD integer as a date; 0, null or an impossible date gives null."""
-    text = F.lpad(_col(c).cast("string"), 8, "0")
-    return F.when(_col(c) > 0, F.try_to_date(text, "yyyyMMdd"))
+    """A YYYYMMDD integer as a date; null unless it has eight digits and names a real day."""
+    return F.when(_col(c).between(10_000_000, 99_999_999), F.try_to_date(_col(c).cast("string"), "yyyyMMdd"))
 
 
 def session_date(ts: Column | str, tz: str = EXCHANGE_TZ) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Cell texts that mean "no ticker" once upper-cased.
 NULL_TICKERS = ("NAN", "NONE", "<NA>", "", "-", "—", "N/A")
 
-# A ticker: upper-case letter, then letters, digits, dots or hyphens (BRK.B, BF-B).
+# A ticker: upper-case letter, then letters, digits, dots or hyphens (class shares).
 TICKER_PATTERN = r"^([A-Z][A-Z0-9.\-]*)"
 
 

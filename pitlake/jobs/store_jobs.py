@@ -9,14 +9,17 @@ failed validation writes nothing for that table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.fundamentals import build_fundamentals
 from pitlake.operators.membership import limit_universe, membership_timeline
-from pitlake.operators.prices import adjust, clean_bars, gap_flags, latest_delivery
+from pitlake.operators.prices import process_prices
 from pitlake.plans.landed import Landed
 from pitlake.schemas import PRICE_COLUMNS
 from pitlake.session import checkpoint_root, materialize, scratch_folder
@@ -24,8 +27,10 @@ from pitlake.sources.archives import quarter_completeness
 from pitlake.sources.pages import extract_change_tables, newest_page, normalize_changes
 from pitlake.store.writers import (
     current_prices,
+    newest_prices,
     read_fundamentals,
     read_membership,
+    read_prices,
     stored_quarters,
     table_exists,
     table_path,
@@ -35,6 +40,8 @@ from pitlake.store.writers import (
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 BACKFILL_BATCH = "backfill"
 PARTS = ("prices", "splits", "dividends", "fundamentals", "membership", "cik_map")
 
@@ -84,8 +91,6 @@ def build_store(spark: SparkSession, landed_root: str, store_root: str,
 
 
 def _prices_of(bars: DataFrame, lt: Landed) -> DataFrame:
-    from pitlake.operators.prices import process_prices
-
     return process_prices(bars, lt.splits())
 
 
@@ -104,9 +109,7 @@ def store_summary(spark: SparkSession, store_root: str) -> DataFrame:
         if not table_exists(spark, store_root, name):
             continue
         if name == "prices":
-            from pitlake.store.writers import read_prices
-
-            df = read_prices(spark, store_root)
+            df = current_prices(spark, store_root)
         elif name == "fundamentals":
             df = read_fundamentals(spark, store_root)
         else:
@@ -125,20 +128,23 @@ def ingest_new_quarters(spark: SparkSession, landed_root: str, store_root: str)
     """Load landed quarters not yet stored; report a status and fact count per quarter.
 
     status is 'skipped' (already stored), 'incomplete' (a required file is
-    missing), 'failed' (no rows could be built) or 'written'.  All new
-    quarters are built and written in one job; each is its own replaceable
-    unit, so a stop part way resumes with the quarters still unwritten.
+    missing), 'failed' (its rows could not be built, or there were none) or
+    'written'.  All new quarters are written in one job if that works; otherwise
+    halves are tried, down to the quarters at fault.  Each quarter is its own
+    replaceable unit, so a stop part way resumes with those still unwritten.
     """
     lt = Landed(spark, landed_root)
     comp = quarter_completeness(lt.table("quarter_archives"))
-    stored = stored_quarters(spark, store_root).withColumn("_stored", F.lit(True))
+    stored = materialize(spark, stored_quarters(spark, store_root).withColumn("_stored", F.lit(True)), "stored-quarters")
     plan = comp.join(stored, "quarter", "left")
-    new = plan.where(F.col("complete") & F.col("_stored").isNull()).select("quarter")
-    built = lt.fundamentals().join(F.broadcast(new), "quarter", "left_semi")
-    counts = built.groupBy("quarter").agg(F.count(F.lit(1)).alias("_built"))
-    has_new = new.limit(1).count() > 0
-    if has_new:
-        write_fundamentals(spark, built, store_root)
+    # One row for each quarter since the data sets began.
+    new = sorted(r["quarter"] for r in plan.where(F.col("complete") & F.col("_stored").isNull()).select("quarter").collect())
+    written = _write_quarters(spark, lt.fundamentals(), new, store_root)
+    if written:
+        counts = read_fundamentals(spark, store_root).where(F.col("quarter").isin(written)).groupBy("quarter").agg(
+            F.count("*").alias("_built"))
+    else:
+        counts = spark.createDataFrame([], "quarter string, _built bigint")
     status = (
         F.when(F.col("_stored").isNotNull(), F.lit("skipped"))
         .when(~F.col("complete"), F.lit("incomplete"))
@@ -153,6 +159,21 @@ def ingest_new_quarters(spark: SparkSession, landed_root: str, store_root: str)
     return _materialize(spark, report)
 
 
+def _write_quarters(spark: SparkSession, built: DataFrame, quarters: list[str], store_root: str) -> list[str]:
+    """Store the given quarters and return those that could be built."""
+    if not quarters:
+        return []
+    try:
+        write_fundamentals(spark, built.where(F.col("quarter").isin(quarters)), store_root)
+        return quarters
+    except (PySparkException, Py4JJavaError) as error:
+        if len(quarters) == 1:
+            log.warning("quarter %s could not be built: %s", quarters[0], str(error)[:500])
+            return []
+    half = len(quarters) // 2
+    return [q for part in (quarters[:half], quarters[half:]) for q in _write_quarters(spark, built, part, store_root)]
+
+
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write a small report once so later reads do not re-run the job's plan."""
     path = scratch_folder(spark, "report")
@@ -162,45 +183,24 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def update_prices(spark: SparkSession, landed_root: str, store_root: str,
                   cutoff: dt.datetime, batch: str | None = None) -> DataFrame:
-    """Append bars landed after ``cutoff`` for tickers already stored, as their own batch.
-
-    For each stored ticker, new bars are those dated after its last stored
-    date; they are cleaned, deduplicated, split-adjusted and gap-flagged
-    exactly as in a backfill, with the last stored bar prepended only as
-    the previous row of the gap flag.  Returns the stored prices after the
-    update, one row per (ticker, date).
+    """Bring stored tickers up to date with bars landed after ``cutoff``, as one batch.
+
+    Late sessions and corrected deliveries change older rows too (adjusted
+    closes, gap flags), so each stored ticker with a new bar is processed anew
+    from all its landed bars.  The batch holds the rows that no other batch has in
+    that form; running it again, also after more bars have landed, replaces it.
+    Returns the stored prices after the update, one row per (ticker, date), equal
+    to processing all landed bars of the stored tickers.
     """
-    checkpoint_root(spark)
     lt = Landed(spark, landed_root)
-    stored = current_prices(spark, store_root)
-    last = stored.groupBy("ticker").agg(F.max("date").alias("_last"))
-    raw = lt.raw_bars().where(F.col("landed_at") > F.lit(cutoff))
-    new = (
-        clean_bars(raw)
-        .join(last, "ticker")
-        .where(F.col("date") > F.col("_last"))
-        .drop("_last", "dividends", "batch")
-    )
-    one = latest_delivery(new).withColumn("_new", F.lit(True))
-    prev = (
-        stored.join(last, "ticker")
-        .where(F.col("date") == F.col("_last"))
-        .join(one.select("ticker").distinct(), "ticker", "left_semi")
-        .select(
-            "ticker", "date", F.lit(None).cast("timestamp").alias("landed_at"),
-            F.col("close_unadj").alias("close"), "volume", "open", "high", "low",
-            F.lit(0.0).alias("stock_splits"), F.lit(False).alias("_new"),
-        )
-    )
-    flagged = gap_flags(one.unionByName(prev)).where("_new")
-    out = adjust(flagged.withColumnRenamed("close", "close_unadj"), lt.splits()).select(
-        "date", "ticker", "open", "high", "low", "close_unadj", "close_adj",
-        F.col("volume").cast("bigint").alias("volume"),
-        F.coalesce(F.col("volume") == 0, F.lit(False)).alias("volume_zero"),
-        "price_gap_flag",
-    ).select(*PRICE_COLUMNS)
     name = batch or f"update-{cutoff:%Y-%m-%dT%H%M%S}"
-    staged = materialize(spark, out, "price-update")
+    stored = read_prices(spark, store_root, written=True)
+    bars = lt.raw_bars()
+    changed = bars.where(F.col("landed_at") > F.lit(cutoff)).select("ticker").distinct().join(
+        stored.select("ticker").distinct(), "ticker")
+    rebuilt = process_prices(bars.join(changed, "ticker", "left_semi"), lt.splits())
+    others = newest_prices(stored.where(F.col("batch") != name))
+    staged = materialize(spark, rebuilt.select(*PRICE_COLUMNS).subtract(others), "price-update")
     if staged.limit(1).count() > 0:
         write_prices(spark, staged, store_root, name)
     return current_prices(spark, store_root)

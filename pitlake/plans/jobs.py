@@ -205,8 +205,7 @@ def stream_price_updates(spark: SparkSession, root: str) -> DataFrame:
     from pitlake.streaming.jobs import stream_price_updates as run
 
     lt = Landed(spark, root)
-    return run(spark, root, lt.splits(), _store(spark), scratch_folder(spark, "stream-prices"),
-               glob="price_bars.parquet")
+    return run(spark, f"{root}/price_bars.parquet", lt.splits(), _store(spark), scratch_folder(spark, "stream-prices"))
 
 
 def stream_snapshot_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -214,13 +213,13 @@ def stream_snapshot_requests(spark: SparkSession, root: str) -> DataFrame:
     from pitlake.streaming.jobs import stream_snapshot_requests as run
 
     lt = Landed(spark, root)
-    return run(spark, root, lt.store(), scratch_folder(spark, "answers"), scratch_folder(spark, "stream-requests"),
-               glob="lookup_requests.parquet")
+    return run(spark, f"{root}/lookup_requests.parquet", lt.store(), scratch_folder(spark, "answers"),
+               scratch_folder(spark, "stream-requests"))
 
 
 def stream_new_filings(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed filing index and fact files into stored fundamentals."""
     from pitlake.streaming.jobs import stream_new_filings as run
 
-    return run(spark, root, _store(spark), scratch_folder(spark, "stream-filings"),
-               filings_glob="filings.parquet", facts_glob="filing_facts.parquet")
+    return run(spark, f"{root}/filings.parquet", f"{root}/filing_facts.parquet", _store(spark),
+               scratch_folder(spark, "stream-filings"))

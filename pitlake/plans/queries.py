@@ -283,7 +283,7 @@ def facts_as_known(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) ->
 
 def fundamentals_history(spark: SparkSession, root: str) -> DataFrame:
     """Per (cik, filing date), the fundamentals state a snapshot shows from that day on."""
-    return fu.fundamentals_history(Landed(spark, root).fundamentals())
+    return fu.fundamentals_history(Landed(spark, root).fundamentals()).drop("latest_filing_date")
 
 
 def _request_cik(lt: Landed) -> DataFrame:

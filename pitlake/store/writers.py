@@ -108,17 +108,22 @@ def write_prices(spark: SparkSession, df: DataFrame, root: str, batch: str) -> D
     return read_prices(spark, root)
 
 
-def read_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored price row with its batch, in the stored column order."""
+def read_prices(spark: SparkSession, root: str, written: bool = False) -> DataFrame:
+    """Every stored price row with its batch, in the stored column order, and when it was ``written``."""
     path = table_path(root, "prices")
     df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast(PRICE_SCHEMA[c].dataType) for c in PRICE_COLUMNS], F.col("batch").cast("string"))
+    return df.select(*[F.col(c).cast(PRICE_SCHEMA[c].dataType) for c in PRICE_COLUMNS], F.col("batch").cast("string"),
+                     *([F.col("_metadata.file_modification_time").alias("written")] if written else []))
 
 
 def current_prices(spark: SparkSession, root: str) -> DataFrame:
-    """Stored prices with one row per (ticker, date): the row of the greatest batch name."""
-    p = read_prices(spark, root)
-    best = F.max(F.struct("batch", *[c for c in PRICE_COLUMNS if c not in ("ticker", "date")])).alias("r")
+    """Stored prices with one row per (ticker, date): the row written last, whatever its batch is called."""
+    return newest_prices(read_prices(spark, root, written=True))
+
+
+def newest_prices(p: DataFrame) -> DataFrame:
+    """One row per (ticker, date) of stored prices read with their writing time."""
+    best = F.max(F.struct("written", "batch", *[c for c in PRICE_COLUMNS if c not in ("ticker", "date")])).alias("r")
     return p.groupBy("ticker", "date").agg(best).select(
         *[F.col("date"), F.col("ticker")],
         *[F.col(f"r.{c}").alias(c) for c in PRICE_COLUMNS if c not in ("ticker", "date")],
@@ -134,7 +139,8 @@ def write_fundamentals(spark: SparkSession, df: DataFrame, root: str) -> DataFra
     path = table_path(root, "fundamentals")
     (
         df.select(*FUNDAMENTALS_COLUMNS)
-        .repartition("quarter")
+        # Several tasks, and so files, for each quarter.
+        .repartition("quarter", F.pmod(F.xxhash64("adsh"), F.lit(8)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,11 @@ from pitlake.store.writers import read_fundamentals, table_exists, table_path, w
 PRICE_BUCKETS = 64
 
 
-def _file_stream(spark: SparkSession, folder: str, glob: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def _file_stream(spark: SparkSession, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
+    """New Parquet files of a table, which is one file, a folder of part files or a pattern of those."""
+    if not set(table) & set("*?[{"):
+        table = f"{table[:-1]}[{table[-1]}]"  # as a pattern, since a stream takes a plain path for a folder
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(table)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -50,7 +50,7 @@ def _replace_buckets(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 
 def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, store_root: str,
-                         checkpoint: str, glob: str = "price_bars*.parquet", buckets: int = PRICE_BUCKETS) -> DataFrame:
+                         checkpoint: str, buckets: int = PRICE_BUCKETS) -> DataFrame:
     """Keep stored prices current from a stream of landed bar files.
 
     Per micro-batch: the winning delivery per (ticker, session) is merged
@@ -61,7 +61,7 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
     equals a batch rebuild over every landed bar.
     """
     checkpoint_root(spark)
-    sample = spark.read.option("pathGlobFilter", glob).parquet(landing)
+    sample = spark.read.parquet(landing)
     deliveries = table_path(store_root, "deliveries")
     prices_path = table_path(store_root, "prices_current")
     split_rows = materialize(spark, splits, "stream-splits")
@@ -88,7 +88,7 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
         ).withColumn("bucket", _bucket(n=buckets))
         _replace_buckets(spark, prices, prices_path)
 
-    stream = _file_stream(spark, landing, glob, sample.schema)
+    stream = _file_stream(spark, landing, sample.schema)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
     if not table_exists(spark, store_root, "prices_current"):
         return spark.createDataFrame([], "date date, ticker string, open double, high double, low double, "
@@ -98,23 +98,18 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
 
 
 def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTables, out_path: str,
-                             checkpoint: str, glob: str = "lookup_requests*.parquet") -> DataFrame:
+                             checkpoint: str) -> DataFrame:
     """Answer lookup requests arriving as files against a static store.
 
-    The store's derived tables are written once before the stream starts; each micro-batch's answers are written as partition
+    ``tables`` should be written tables, since every micro-batch reads them; the
+    fundamentals states are written once if absent.  Answers are written as partition
     ``epoch=<id>``, replaced if the batch is replayed, so every request_id
     appears exactly once.
     """
     checkpoint_root(spark)
-    static = StoreTables(
-        prices=materialize(spark, tables.prices, "stream-prices"),
-        spells=materialize(spark, tables.spells, "stream-spells"),
-        cik_map=materialize(spark, tables.cik_map, "stream-cik-map"),
-        fundamentals=tables.fundamentals,
-        splits=tables.splits,
-        history=materialize(spark, tables.fundamentals_history(), "stream-states"),
-    )
-    sample = spark.read.option("pathGlobFilter", glob).parquet(landing)
+    static = tables if tables.history is not None else replace(
+        tables, history=materialize(spark, tables.fundamentals_history(), "stream-states"))
+    sample = spark.read.parquet(landing)
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
         req = batch.select("request_id", "ticker", "as_of_date")
@@ -126,14 +121,13 @@ def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTab
             .parquet(out_path)
         )
 
-    stream = _file_stream(spark, landing, glob, sample.schema)
+    stream = _file_stream(spark, landing, sample.schema)
     _run(stream.writeStream.foreachBatch(answer), checkpoint)
     spark.catalog.refreshByPath(out_path)
     return spark.read.parquet(out_path).drop("epoch")
 
 
-def stream_new_filings(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
-                       filings_glob: str = "filings*.parquet", facts_glob: str = "filing_facts*.parquet") -> DataFrame:
+def stream_new_filings(spark: SparkSession, filings: str, filing_facts: str, store_root: str, checkpoint: str) -> DataFrame:
     """Build fundamentals continuously as filing index and fact files land.
 
     Both file streams feed one query.  Each micro-batch first lands its
@@ -144,10 +138,10 @@ def stream_new_filings(spark: SparkSession, landing: str, store_root: str, check
     filing lands; the final store equals a batch build.
     """
     checkpoint_root(spark)
-    subs_schema = spark.read.option("pathGlobFilter", filings_glob).parquet(landing).schema
-    facts_schema = spark.read.option("pathGlobFilter", facts_glob).parquet(landing).schema
-    subs = _file_stream(spark, landing, filings_glob, subs_schema).withColumn("_kind", F.lit("sub"))
-    facts = _file_stream(spark, landing, facts_glob, facts_schema).withColumn("_kind", F.lit("num"))
+    subs_schema = spark.read.parquet(filings).schema
+    facts_schema = spark.read.parquet(filing_facts).schema
+    subs = _file_stream(spark, filings, subs_schema).withColumn("_kind", F.lit("sub"))
+    facts = _file_stream(spark, filing_facts, facts_schema).withColumn("_kind", F.lit("num"))
     both = subs.unionByName(facts, allowMissingColumns=True)
     raw_subs = table_path(store_root, "raw_filings")
     raw_facts = table_path(store_root, "raw_facts")
@@ -181,7 +175,7 @@ def stream_new_filings(spark: SparkSession, landing: str, store_root: str, check
     _run(both.writeStream.foreachBatch(land), checkpoint)
     if not table_exists(spark, store_root, "fundamentals"):
         return spark.createDataFrame([], build_fundamentals(
-            read_submissions(spark.read.schema(subs_schema).parquet(landing).limit(0)),
-            read_numeric_facts(spark.read.schema(facts_schema).parquet(landing).limit(0)),
+            read_submissions(spark.createDataFrame([], subs_schema)),
+            read_numeric_facts(spark.createDataFrame([], facts_schema)),
         ).schema)
     return read_fundamentals(spark, store_root)

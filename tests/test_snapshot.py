@@ -12,23 +12,24 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def store(spark):
+    # Two companies, their bars and filings, all made up for the test.
     prices = spark.createDataFrame([
-        (D(2024, 1, 4), "AAPL", 182.0, 183.5, 181.0, 182.5, 182.5, 40_000_000, False, False),
-        (D(2024, 1, 5), "AAPL", 184.0, 186.0, 183.0, 185.0, 185.0, 50_000_000, False, False),
-        (D(2024, 1, 8), "AAPL", 186.0, 188.0, 185.0, 187.0, 187.0, 55_000_000, False, False),
-        (D(2024, 1, 5), "MSFT", 370.0, 371.0, 369.0, 370.5, 370.5, 1, False, False),
+        (D(2017, 3, 9), "QUIL", 41.2, 42.6, 40.9, 42.1, 42.1, 310_000, False, False),
+        (D(2017, 3, 10), "QUIL", 42.3, 43.9, 41.8, 43.5, 43.5, 275_000, False, False),
+        (D(2017, 3, 13), "QUIL", 43.6, 44.4, 42.7, 44.0, 44.0, 402_000, False, False),
+        (D(2017, 3, 10), "ZORB", 12.5, 12.9, 12.1, 12.8, 12.8, 9, False, False),
     ], PRICE_SCHEMA)
-    spells = spark.createDataFrame([("AAPL", D(1982, 11, 30), None), ("MSFT", D(1990, 1, 1), D(2024, 1, 5))],
+    spells = spark.createDataFrame([("QUIL", D(1994, 5, 2), None), ("ZORB", D(2001, 8, 6), D(2017, 3, 10))],
                                    MEMBERSHIP_SCHEMA)
-    cik = spark.createDataFrame([(0, 320193, "AAPL", "Apple"), (1, 789019, "MSFT", "Microsoft")],
+    cik = spark.createDataFrame([(0, 4100017, "QUIL", "Quill Works"), (1, 4100025, "ZORB", "Zorb Metals")],
                                 "position bigint, cik bigint, ticker string, title string")
     fund = spark.createDataFrame([
-        ("Q3", 320193, "Apple", D(2023, 11, 3), D(2023, 9, 30), "10-Q", False, "Revenues", 1, "USD", 89.5, D(2023, 9, 30), "q"),
-        ("Q3", 320193, "Apple", D(2023, 11, 3), D(2023, 9, 30), "10-Q", False, "Assets", 0, "USD", 352.6, D(2023, 9, 30), "q"),
-        ("Q3", 320193, "Apple", D(2023, 11, 3), D(2023, 9, 30), "10-Q", False, "StockholdersEquity", 0, "USD", 62.0, D(2023, 9, 30), "q"),
-        ("Q3", 320193, "Apple", D(2023, 11, 3), D(2023, 9, 30), "10-Q", False, "CommonStockSharesOutstanding", 0, "shares", 15.6e9, D(2023, 10, 20), "q"),
-        ("Q4", 320193, "Apple", D(2024, 2, 2), D(2023, 12, 30), "10-Q", False, "Revenues", 1, "USD", 119.6, D(2023, 12, 30), "q"),
-        ("Q4", 320193, "Apple", D(2024, 2, 2), D(2023, 12, 30), "10-Q", False, "Assets", 0, "USD", 353.5, D(2023, 12, 30), "q"),
+        ("Q3", 4100017, "Quill Works", D(2017, 1, 27), D(2016, 11, 30), "10-Q", False, "Revenues", 1, "USD", 55.0, D(2016, 11, 30), "q"),
+        ("Q3", 4100017, "Quill Works", D(2017, 1, 27), D(2016, 11, 30), "10-Q", False, "Assets", 0, "USD", 780.0, D(2016, 11, 30), "q"),
+        ("Q3", 4100017, "Quill Works", D(2017, 1, 27), D(2016, 11, 30), "10-Q", False, "StockholdersEquity", 0, "USD", 310.0, D(2016, 11, 30), "q"),
+        ("Q3", 4100017, "Quill Works", D(2017, 1, 27), D(2016, 11, 30), "10-Q", False, "CommonStockSharesOutstanding", 0, "shares", 2.4e8, D(2017, 1, 13), "q"),
+        ("Q4", 4100017, "Quill Works", D(2017, 4, 21), D(2017, 2, 28), "10-Q", False, "Revenues", 1, "USD", 61.0, D(2017, 2, 28), "q"),
+        ("Q4", 4100017, "Quill Works", D(2017, 4, 21), D(2017, 2, 28), "10-Q", False, "Assets", 0, "USD", 795.0, D(2017, 2, 28), "q"),
     ], FUNDAMENTALS_SCHEMA)
     return sn.StoreTables(prices=prices, spells=spells, cik_map=cik, fundamentals=fund)
 
@@ -40,20 +41,20 @@ def snap(spark, store, rows):
 
 def test_snapshot_cases(spark, store):
     s = snap(spark, store, [
-        (1, "AAPL", D(2024, 1, 5)), (2, "AAPL", D(2024, 1, 6)), (3, "AAPL", D(2024, 1, 3)),
-        (4, "ZZZZ", D(2024, 1, 5)), (5, None, D(2024, 1, 5)), (6, "AAPL", None), (7, "AAPL", D(2024, 1, 5)),
-        (8, "AAPL", D(2024, 2, 2)), (9, "MSFT", D(2024, 1, 5)), (10, "aapl", D(2024, 1, 5)),
-        (11, "AAPL", D(2024, 2, 1)),
+        (1, "QUIL", D(2017, 3, 10)), (2, "QUIL", D(2017, 3, 11)), (3, "QUIL", D(2017, 3, 8)),
+        (4, "ZZZZ", D(2017, 3, 10)), (5, None, D(2017, 3, 10)), (6, "QUIL", None), (7, "QUIL", D(2017, 3, 10)),
+        (8, "QUIL", D(2017, 4, 21)), (9, "ZORB", D(2017, 3, 10)), (10, "quil", D(2017, 3, 10)),
+        (11, "QUIL", D(2017, 4, 20)),
     ])
     a = s[1]
-    assert (a.close, a.open, a.is_trading_day, a.in_sp500, a.has_price) == (185.0, 184.0, True, True, True)
-    assert a.data_warnings == [] and a.last_trading_date == D(2024, 1, 8) and not a.is_delisted
-    assert a.latest_filing_adsh == "Q3" and a.total_assets == 352.6 and a.has_fundamentals
-    assert a.shares_outstanding == 15_600_000_000 and a.market_cap == pytest.approx(185.0 * 15.6e9)
-    assert a.pb_ratio == pytest.approx(185.0 * 15.6e9 / 62.0) and a.pe_ratio is None
+    assert (a.close, a.open, a.is_trading_day, a.in_sp500, a.has_price) == (43.5, 42.3, True, True, True)
+    assert a.data_warnings == [] and a.last_trading_date == D(2017, 3, 13) and not a.is_delisted
+    assert a.latest_filing_adsh == "Q3" and a.total_assets == 780.0 and a.has_fundamentals
+    assert a.shares_outstanding == 240_000_000 and a.market_cap == pytest.approx(43.5 * 2.4e8)
+    assert a.pb_ratio == pytest.approx(43.5 * 2.4e8 / 310.0) and a.pe_ratio is None
     sat = s[2]
-    assert sat.close == 185.0 and not sat.is_trading_day
-    assert sat.data_warnings == ["No trading data on 2024-01-06; using last available: 2024-01-05"]
+    assert sat.close == 43.5 and not sat.is_trading_day
+    assert sat.data_warnings == ["No trading data on 2017-03-11; using last available: 2017-03-10"]
     for rid in (3, 4, 5, 6, 10):
         assert not s[rid].has_price and s[rid].close is None and s[rid].data_warnings == []
     assert not s[4].has_fundamentals and not s[4].in_sp500
@@ -65,11 +66,11 @@ def test_snapshot_cases(spark, store):
 
 
 def test_universe_equals_single_lookups_and_panel(spark, store):
-    keys = spark.createDataFrame([("AAPL", D(2024, 1, 5)), ("MSFT", D(2024, 1, 5)), ("AAPL", D(2024, 1, 8))],
+    keys = spark.createDataFrame([("QUIL", D(2017, 3, 10)), ("ZORB", D(2017, 3, 10)), ("QUIL", D(2017, 3, 13))],
                                  "ticker string, as_of_date date")
     panel = {(r.ticker, r.as_of_date): r for r in sn.snapshots_for(keys, store).collect()}
-    single = snap(spark, store, [(1, "AAPL", D(2024, 1, 5)), (2, "MSFT", D(2024, 1, 5)), (3, "AAPL", D(2024, 1, 8))])
-    for rid, key in ((1, ("AAPL", D(2024, 1, 5))), (2, ("MSFT", D(2024, 1, 5))), (3, ("AAPL", D(2024, 1, 8)))):
+    single = snap(spark, store, [(1, "QUIL", D(2017, 3, 10)), (2, "ZORB", D(2017, 3, 10)), (3, "QUIL", D(2017, 3, 13))])
+    for rid, key in ((1, ("QUIL", D(2017, 3, 10))), (2, ("ZORB", D(2017, 3, 10))), (3, ("QUIL", D(2017, 3, 13)))):
         assert panel[key].asDict() == {k: v for k, v in single[rid].asDict().items() if k != "request_id"}
     assert list(sn.snapshots_for(keys, store).columns) == SNAPSHOT_COLUMNS
 

@@ -19,17 +19,20 @@ def test_price_stream_over_batches_equals_batch_build(spark, data_dir, tmp_path)
         bars.where(F.col("batch") == b).write.parquet(f"{landing}/part{i}")
     # Then every bar delivered once more, as a re-delivery.
     bars.write.parquet(f"{landing}/all")
-    got = stream_price_updates(spark, landing + "/*", lt.splits(), str(tmp_path / "store"),
-                               str(tmp_path / f"ck-{uuid.uuid4().hex[:6]}"), glob="*.parquet")
+    got = stream_price_updates(spark, landing + "/*/*.parquet", lt.splits(), str(tmp_path / "store"),
+                               str(tmp_path / f"ck-{uuid.uuid4().hex[:6]}"))
     want = lt.prices()
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
 
 
 @pytest.mark.slow
-def test_filing_stream_equals_batch_build(spark, data_dir, tmp_path):
-    root = f"{data_dir}/sf0.001"
-    lt = Landed(spark, root)
-    got = stream_new_filings(spark, root, str(tmp_path / "store"), str(tmp_path / "ck"),
-                             filings_glob="filings.parquet", facts_glob="filing_facts.parquet")
-    want = lt.fundamentals()
-    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+@pytest.mark.parametrize("files", [1, 3])
+def test_filing_stream_equals_batch_build(spark, data_dir, tmp_path, files):
+    root, lt = f"{data_dir}/sf0.001", Landed(spark, f"{data_dir}/sf0.001")
+    if files > 1:  # the tables as folders of part files, read in several micro-batches
+        for name in ("filings", "filing_facts"):
+            lt.table(name).repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
+        root = str(tmp_path)
+    got = stream_new_filings(spark, f"{root}/filings.parquet", f"{root}/filing_facts.parquet", str(tmp_path / "store"),
+                             str(tmp_path / "ck"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, lt.fundamentals().collect()))

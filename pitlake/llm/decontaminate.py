@@ -62,7 +62,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
                        radius: int = 20) -> DataFrame:
     """Passages of documents that match a benchmark item: ``doc_id, item_id, start, n_words, similarity``.
 
-    A window of as many words as the item, anywhere in a document, matches if the
+    A window of as many words as the item, anywhere in a document (or all of a
+    shorter document), matches if the
     weighted Jaccard similarity of their five-word shingles is ``threshold`` or
     more; the best (then first) window of each document and item is returned.
 

@@ -33,7 +33,7 @@ def ngram_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     codes = np.where(letters, codes, np.uint32(0))
     found, run = [], np.zeros(len(codes), np.uint32)
     for order in range(ORDERS):
-        shifted = codes if not order else np.concatenate((np.zeros(order, np.uint32), codes[:-order]))
+        shifted = codes if not order else np.concatenate((np.zeros(order, np.uint32), codes))[: len(codes)]
         run = run * np.uint32(0x01000193) + shifted * np.uint32(0x9E3779B1) + np.uint32(order)
         found.append((run ^ (run >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(17))
     return np.stack(found), starts, has

@@ -21,9 +21,10 @@ from pitlake.operators.fundamentals import build_fundamentals
 from pitlake.operators.membership import limit_universe, membership_timeline
 from pitlake.operators.prices import process_prices
 from pitlake.plans.landed import Landed
-from pitlake.schemas import PRICE_COLUMNS
+from pitlake.schemas import NUMERIC_FACT_SCHEMA, PRICE_COLUMNS, SUBMISSION_SCHEMA
 from pitlake.session import checkpoint_root, materialize, scratch_folder
-from pitlake.sources.archives import quarter_completeness
+from pitlake.sources.archives import archive_lines, inspect_archives, member_table, quarter_completeness
+from pitlake.sources.landed import read_numeric_facts, read_submissions
 from pitlake.sources.pages import extract_change_tables, newest_page, normalize_changes
 from pitlake.store.writers import (
     current_prices,
@@ -159,6 +160,31 @@ def ingest_new_quarters(spark: SparkSession, landed_root: str, store_root: str)
     return _materialize(spark, report)
 
 
+def load_quarter_archives(spark: SparkSession, archives: DataFrame, store_root: str) -> DataFrame:
+    """Load stored fundamentals from landed zip archives (path, content).
+
+    All complete archives of a quarter form one data set, which replaces the stored
+    quarter; a filing that they list twice counts once.  Returns (path, quarter,
+    status): 'written', 'incomplete' (a required file is missing, or the file name
+    has no quarter) or 'failed' (unreadable).
+    """
+    found = materialize(spark, inspect_archives(archives), "archives")
+    usable = found.where((F.col("state") == "complete") & F.col("quarter").isNotNull()).select("path", "quarter")
+    contents = archives.join(usable, "path", "left_semi")
+
+    def rows(member: str, schema) -> DataFrame:
+        names = [f.name for f in schema.fields if f.name != "source_quarter"]
+        table = member_table(archive_lines(contents, [member]), names)
+        return table.join(usable.withColumnsRenamed({"path": "archive", "quarter": "source_quarter"}), "archive")
+
+    filings = read_submissions(rows("sub.txt", SUBMISSION_SCHEMA)).distinct()
+    facts = read_numeric_facts(rows("num.txt", NUMERIC_FACT_SCHEMA))
+    write_fundamentals(spark, build_fundamentals(filings, facts), store_root)
+    status = F.when(F.col("state") == "failed", "failed").when(
+        (F.col("state") == "complete") & F.col("quarter").isNotNull(), "written").otherwise("incomplete")
+    return found.select("path", "quarter", status.alias("status"))
+
+
 def _write_quarters(spark: SparkSession, built: DataFrame, quarters: list[str], store_root: str) -> list[str]:
     """Store the given quarters and return those that could be built."""
     if not quarters:

@@ -29,13 +29,15 @@ def asof_backward(
     data_time: str,
     payload: Sequence[str],
     match_col: str = "match",
+    last_col: str | None = None,
 ) -> DataFrame:
     """Attach to each distinct key row the newest data payload with time <= key time.
 
     ``keys`` holds the columns ``by`` and ``key_time`` (rows with a null in
     them never match); ``data`` holds ``by``, ``data_time`` and ``payload``
     with at most one row per (by, data_time).  Returns the key columns plus a
-    struct column ``match_col`` (null when nothing is at or before the key).
+    struct column ``match_col`` (null when nothing is at or before the key) and,
+    if ``last_col`` is given, the time of the newest data row of all.
     """
     by = list(by)
     d = data.where(F.col(data_time).isNotNull())
@@ -59,12 +61,12 @@ def asof_backward(
         .orderBy("_asof_t", "_asof_k")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        d.unionByName(k)
-        .withColumn(match_col, F.last("_asof_p", ignorenulls=True).over(w))
-        .where(F.col("_asof_k") == 1)
-        .select(*by, F.col("_asof_t").alias(key_time), match_col)
-    )
+    out = d.unionByName(k).withColumn(match_col, F.last("_asof_p", ignorenulls=True).over(w))
+    if last_col:
+        newest = F.max(F.when(F.col("_asof_k") == 0, F.col("_asof_t")))
+        out = out.withColumn(last_col, newest.over(Window.partitionBy(*by)))
+    return out.where(F.col("_asof_k") == 1).select(
+        *by, F.col("_asof_t").alias(key_time), match_col, *([last_col] if last_col else []))
 
 
 def asof_backward_bounded(

@@ -151,57 +151,37 @@ def state_ttm(states: DataFrame, fund: DataFrame) -> DataFrame:
     adsh, fact date, value); else the four newest quarterly periods are
     summed (non-null values; null if all are null); fewer than four give null.
     """
-    cand = _state_adshs(states).join(flow_candidates(fund), "adsh")
-    annual = (
-        cand.where(F.col("annual").isNotNull())
-        .groupBy("cik", "state_date", "tag")
-        .agg(
-            F.max(
-                F.struct(
-                    "period_date", "filed_date", "adsh",
-                    F.col("annual.fact_date").alias("fact_date"),
-                    F.col("annual.value").alias("value"),
-                )
-            ).alias("a")
-        )
-        .select("cik", "state_date", "tag", F.col("a.value").alias("annual_value"), F.lit(True).alias("has_annual"))
-    )
     per_period = (
-        cand.where(F.col("quarter").isNotNull())
+        _state_adshs(states)
+        .join(flow_candidates(fund), "adsh")
         .groupBy("cik", "state_date", "tag", "period_date")
-        .agg(
-            F.max(
-                F.struct(
-                    "filed_date", "adsh",
-                    F.col("quarter.fact_date").alias("fact_date"),
-                    F.col("quarter.value").alias("value"),
-                )
-            ).alias("q")
-        )
+        .agg(*[
+            F.max(F.when(F.col(kind).isNotNull(), F.struct("filed_date", "adsh", f"{kind}.fact_date", f"{kind}.value"))).alias(kind)
+            for kind in ("annual", "quarter")
+        ])
     )
-    quarters = per_period.groupBy("cik", "state_date", "tag").agg(
+    per_tag = per_period.groupBy("cik", "state_date", "tag").agg(
+        F.max(F.when(F.col("annual").isNotNull(), F.struct("period_date", "annual"))).alias("newest"),
         F.slice(
-            F.sort_array(F.collect_list(F.struct("period_date", F.col("q.value").alias("value"))), asc=False),
+            F.sort_array(
+                F.collect_list(F.when(F.col("quarter").isNotNull(), F.struct("period_date", F.col("quarter.value").alias("value")))),
+                asc=False,
+            ),
             1,
             TTM_QUARTERS,
-        ).alias("quarters")
+        ).alias("quarters"),
     )
-    present = cand.select("cik", "state_date", "tag").distinct()
     vals = F.transform("quarters", lambda q: q["value"])
     nonnull = F.filter(vals, lambda v: v.isNotNull())
     qsum = F.when(
         F.size("quarters") >= TTM_QUARTERS,
         F.when(F.size(nonnull) > 0, F.aggregate(nonnull, F.lit(0.0), lambda acc, v: acc + v)),
     )
-    return (
-        present.join(annual, ["cik", "state_date", "tag"], "left")
-        .join(quarters, ["cik", "state_date", "tag"], "left")
-        .select(
-            "cik",
-            "state_date",
-            "tag",
-            F.when(F.col("has_annual"), F.col("annual_value")).otherwise(qsum).alias("ttm"),
-        )
+    return per_tag.select(
+        "cik",
+        "state_date",
+        "tag",
+        F.when(F.col("newest").isNotNull(), F.col("newest.annual.value")).otherwise(qsum).alias("ttm"),
     )
 
 
@@ -390,6 +370,32 @@ def request_state(keys: DataFrame, states: DataFrame, date_col: str = "as_of_dat
     return m.where(F.col("m").isNotNull()).select("cik", date_col, F.col("m.state_date").alias("state_date"))
 
 
+def restatements(fund: DataFrame) -> DataFrame:
+    """Every change of a reported fact: the filing that changed it and the one before.
+
+    A fact is (cik, tag, qtrs, uom, fact_date).  Each filing states it once, with
+    its largest value; filings follow each other by (filed_date, adsh).  Facts
+    without a value or a date are left out, and a filing that repeats the value
+    before it gives no row.  ``fund`` should hold company-wide facts only: those
+    of a segment look like contradicting values of the same fact.
+    """
+    fact = ["cik", "tag", "qtrs", "uom", "fact_date"]
+    stated = (
+        fund.where(F.col("value").isNotNull() & ~F.isnan("value") & F.col("filed_date").isNotNull()
+                   & F.col("fact_date").isNotNull())
+        .groupBy(*fact, "adsh")
+        .agg(F.max("value").alias("value"), F.min("filed_date").alias("filed_date"))
+    )
+    w = Window.partitionBy(*fact).orderBy("filed_date", "adsh")
+    return (
+        stated.withColumn("previous_adsh", F.lag("adsh").over(w))
+        .withColumn("previous_value", F.lag("value").over(w))
+        .where(F.col("value") != F.col("previous_value"))
+        .select(*fact, F.row_number().over(w).alias("revision"), "adsh", "filed_date", "value", "previous_adsh",
+                "previous_value")
+    )
+
+
 def facts_as_known(fund: DataFrame, as_of) -> DataFrame:
     """Every company fact as known on ``as_of``: the latest filing replaces earlier ones.
 

@@ -12,11 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitlake.functions.tickers import clean_ticker
+
 _ADD, _REMOVE = 0, 1
 
 
 def membership_timeline(changes: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Spells (ticker, entry_date, exit_date) from normalized change rows.
+    """Spells (ticker, entry_date, exit_date) from normalized change rows; see ``spells_with_rows``."""
+    return spells_with_rows(changes, seeds).select("ticker", "entry_date", "exit_date")
+
+
+def spells_with_rows(changes: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Spells with the change rows (``entry_seq``, ``exit_seq``) that opened and closed them.
 
     Events are taken per ticker by (date, seq), a row's add before its
     remove.  An add for a member and a remove for a non-member change
@@ -46,8 +53,9 @@ def membership_timeline(changes: DataFrame, seeds: DataFrame | None = None) -> D
     )
     return (
         effective.withColumn("exit_date", F.lead("date").over(w))
+        .withColumn("exit_seq", F.lead("seq").over(w))
         .where(F.col("kind") == _ADD)
-        .select("ticker", F.col("date").alias("entry_date"), "exit_date")
+        .select("ticker", F.col("date").alias("entry_date"), "exit_date", F.col("seq").alias("entry_seq"), "exit_seq")
     )
 
 
@@ -141,6 +149,33 @@ def index_turnover(spells: DataFrame) -> DataFrame:
     )
 
 
+def turnover_by_reason(spells: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Per calendar year and reason: spells entering and leaving.
+
+    ``spells`` come from ``spells_with_rows``, ``reasons`` holds (seq, reason) of
+    the same change rows.  A missing reason is a reason of its own (null).
+    """
+    moves = spells.select(F.col("entry_date").alias("date"), F.col("entry_seq").alias("seq"), F.lit(1).alias("entry")).unionByName(
+        spells.where(F.col("exit_date").isNotNull()).select(
+            F.col("exit_date").alias("date"), F.col("exit_seq").alias("seq"), F.lit(0).alias("entry")))
+    return moves.join(reasons, "seq", "left").groupBy(F.year("date").alias("year"), "reason").agg(
+        F.sum("entry").alias("entries"), F.sum(1 - F.col("entry")).alias("exits"))
+
+
+def compare_constituents(lists: DataFrame, spells: DataFrame) -> DataFrame:
+    """Tickers that only a historical list or only the timeline has on the list's date.
+
+    ``lists`` holds (list_date, tickers), the tickers as one text parted by commas.
+    """
+    listed = lists.select("list_date", F.explode(F.split("tickers", ",")).alias("ticker")).select(
+        "list_date", clean_ticker("ticker").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
+    members = constituents_on(lists, spells, "list_date")
+    both = listed.withColumn("_listed", F.lit(True)).join(
+        members.withColumn("_member", F.lit(True)), ["list_date", "ticker"], "full")
+    return both.where(F.col("_listed").isNull() | F.col("_member").isNull()).select(
+        "list_date", "ticker", F.when(F.col("_listed"), "list").otherwise("timeline").alias("found_in"))
+
+
 def limit_universe(spells: DataFrame, n: int = 40) -> DataFrame:
     """The first ``n`` distinct ever-member tickers in code-point order (a top-k)."""
     return spells.select("ticker").where(F.col("ticker").isNotNull()).distinct().orderBy("ticker").limit(n)

@@ -183,6 +183,34 @@ def flagged_gaps(bars: DataFrame) -> DataFrame:
     )
 
 
+def total_return(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """Stored bars with ``total_return``: growth of one unit since the first bar, dividends reinvested.
+
+    A dividend buys more of the stock at the close of the next bar on or after its
+    date.  Those up to the first bar or after the last one never count, nor do null
+    amounts; an event listed twice counts once.  Bars and dividends meet in one
+    pass: each dividend joins the bar that the same number of bars precede.
+    """
+    paid = dividends.where(F.col("dividend_amount").isNotNull() & F.col("date").isNotNull()).select(
+        "ticker", "date", "dividend_amount").distinct()
+    bars = prices.select("ticker", "date", F.lit(1).alias("_bar"), F.struct("close_unadj", "close_adj").alias("_close"))
+    both = bars.unionByName(paid.withColumn("_bar", F.lit(0)), allowMissingColumns=True)
+    # On one day, dividends come before the bar.
+    before = Window.partitionBy("ticker").orderBy("date", "_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_bar = (
+        both.withColumn("_n", F.sum("_bar").over(before) - F.col("_bar"))
+        .groupBy("ticker", "_n")
+        .agg(F.max(F.when(F.col("_bar") == 1, F.col("date"))).alias("date"), F.max("_close").alias("_close"),
+             F.coalesce(F.sum("dividend_amount"), F.lit(0.0)).alias("_paid"))
+        .where(F.col("date").isNotNull())
+    )
+    since = Window.partitionBy("ticker").orderBy("_n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.col("_n") == 0
+    units = F.product(F.when(first, 1.0).otherwise(1 + F.col("_paid") / F.col("_close.close_unadj"))).over(since)
+    growth = F.col("_close.close_adj") / F.first("_close.close_adj").over(since)
+    return per_bar.select("ticker", "date", "_close.close_unadj", F.when(first, 1.0).otherwise(growth * units).alias("total_return"))
+
+
 def latest_bar(prices: DataFrame) -> DataFrame:
     """The newest stored bar of every ticker (top-1 per group)."""
     w = Window.partitionBy("ticker").orderBy(F.col("date").desc())

@@ -23,7 +23,6 @@ from pitlake.operators.asof import asof_backward, asof_backward_bounded
 from pitlake.operators.fundamentals import (
     FUNDAMENTAL_FIELDS,
     fundamentals_history,
-    request_state,
     resolve_cik,
 )
 from pitlake.operators.membership import membership_spell
@@ -41,7 +40,10 @@ class StoreTables:
 
     prices: stored price rows; spells: membership timeline; cik_map: the
     registry entries; fundamentals: stored as-filed fundamentals; splits:
-    split events (only needed for strict adjustment).
+    split events (only needed for strict adjustment); history: filing states
+    if they are stored; sessions: every stored ``date``, if prices hold the
+    requested tickers only.  ``dated`` says that prices lie in one folder for
+    each date, so that lookups gain by reading recent dates first.
     """
 
     prices: DataFrame
@@ -50,6 +52,8 @@ class StoreTables:
     fundamentals: DataFrame
     splits: DataFrame | None = None
     history: DataFrame | None = None
+    sessions: DataFrame | None = None
+    dated: bool = False
 
     def fundamentals_history(self) -> DataFrame:
         if self.history is None:
@@ -71,6 +75,7 @@ def open_tables(spark, store_root: str) -> StoreTables:
         cik_map=spark.read.parquet(table_path(store_root, "cik_map")),
         fundamentals=read_fundamentals(spark, store_root),
         splits=spark.read.parquet(table_path(store_root, "splits")),
+        dated=True,
     )
 
 
@@ -99,6 +104,12 @@ def price_as_of(keys: DataFrame, prices: DataFrame, lookback_days: int = PRICE_L
     return asof_backward_bounded(keys, data, ["ticker"], "as_of_date", "date", PRICE_PAYLOAD, "bar", lookback_days)
 
 
+def price_and_last_date(keys: DataFrame, prices: DataFrame) -> DataFrame:
+    """``price_as_of`` with the ticker's last stored date (``last_date``), in one pass over all bars."""
+    data = prices.select("ticker", "date", F.col("date").alias("bar_date"), *PRICE_PAYLOAD[1:])
+    return asof_backward(keys, data, ["ticker"], "as_of_date", "date", PRICE_PAYLOAD, "bar", "last_date")
+
+
 def price_fields(bar: Column, as_of: Column) -> list[Column]:
     """The snapshot's price columns from a matched bar struct (null when unmatched)."""
     has = bar.isNotNull()
@@ -147,24 +158,21 @@ def key_fundamentals(keys: DataFrame, tables: StoreTables) -> DataFrame:
         # Only the requested companies' filing states are built.
         wanted = kc.select("cik").where(F.col("cik").isNotNull()).distinct()
         history = fundamentals_history(tables.fundamentals.join(wanted, "cik", "left_semi"))
-    st = request_state(kc, history.select("cik", F.col("filed_date").alias("state_date")))
-    hist = history.withColumnRenamed("filed_date", "state_date")
-    return (
-        kc.join(st, ["cik", "as_of_date"], "left")
-        .join(hist, ["cik", "state_date"], "left")
-        .select("ticker", "as_of_date", "cik", "state_date", *FUNDAMENTAL_FIELDS)
-    )
+    companies = kc.select("cik", "as_of_date").where(F.col("cik").isNotNull()).distinct()
+    state = asof_backward(companies, history, ["cik"], "as_of_date", "filed_date", FUNDAMENTAL_FIELDS, "state")
+    return kc.join(state, ["cik", "as_of_date"], "left").select("ticker", "as_of_date", "cik", "state.*")
 
 
 def snapshot_keys(keys: DataFrame, tables: StoreTables) -> DataFrame:
-    """The 38-field snapshot for each distinct (ticker, as_of_date) key."""
-    price = price_as_of(keys, tables.prices)
-    last = last_trading_dates(tables.prices)
+    """The 38-field snapshot, with its ``bar_date``, for each distinct (ticker, as_of_date) key."""
+    if tables.dated:
+        price = price_as_of(keys, tables.prices).join(last_trading_dates(tables.prices), "ticker", "left")
+    else:
+        price = price_and_last_date(keys, tables.prices)
     spell = membership_spell(keys, tables.spells)
     fund = key_fundamentals(keys, tables)
     j = (
         keys.join(price, ["ticker", "as_of_date"], "left")
-        .join(last, "ticker", "left")
         .join(spell, ["ticker", "as_of_date"], "left")
         .join(fund, ["ticker", "as_of_date"], "left")
     )
@@ -173,6 +181,7 @@ def snapshot_keys(keys: DataFrame, tables: StoreTables) -> DataFrame:
     return j.select(
         "ticker",
         "as_of_date",
+        "bar.bar_date",
         *price_fields(F.col("bar"), as_of),
         F.when(has, F.col("last_date")).alias("last_trading_date"),
         F.coalesce(has & (F.col("last_date") < as_of), F.lit(False)).alias("is_delisted"),
@@ -229,25 +238,27 @@ def market_last_dates(keys: DataFrame, prices: DataFrame) -> DataFrame:
     return m.select("as_of_date", F.col("m.market_last").alias("market_last"))
 
 
-def strict_adjusted_close(keyed_bars: DataFrame, splits: DataFrame) -> DataFrame:
-    """close_adj of each matched bar using only splits dated on or before its request date."""
+def strict_adjusted_close(snapshots: DataFrame, splits: DataFrame) -> DataFrame:
+    """Snapshots with the close adjusted only for splits dated on or before the request date."""
     arr = split_arrays(splits)
-    j = keyed_bars.join(arr, "ticker", "left")
+    j = snapshots.join(arr, "ticker", "left")
     known = F.filter(F.coalesce(F.col("splits"), F.array()), lambda s: s["date"] <= F.col("as_of_date"))
     return j.withColumn(
         "strict_close_adj",
-        F.try_divide(F.col("bar.close_unadj"), divisor_after(F.col("bar.bar_date"), known)),
+        F.try_divide(F.col("close"), divisor_after(F.col("bar_date"), known)),
     ).drop("splits")
 
 
-def strict_snapshot_keys(keys: DataFrame, tables: StoreTables, gap_days: int = 10) -> DataFrame:
+def strict_snapshot_keys(keys: DataFrame, tables: StoreTables, gap_days: int = 10,
+                         base: DataFrame | None = None) -> DataFrame:
     """Snapshots under the no-lookahead rules for distinct (ticker, as_of_date) keys.
 
     Replaces, from the default snapshot: close_adj (splits known on the
     date only), last_trading_date and is_delisted (last bar up to the date;
     delisted when it trails the market's last session by over ``gap_days``),
     the balance sheet (each tag's newest period as known), the TTM fields
-    and what derives from them, and the future index exit (null).
+    and what derives from them, and the future index exit (null).  ``base``
+    may hold the default snapshots of the keys if they are known already.
     """
     from pitlake.operators.strict import (
         strict_balance_states,
@@ -255,19 +266,8 @@ def strict_snapshot_keys(keys: DataFrame, tables: StoreTables, gap_days: int = 1
         strict_ttm_for_keys,
     )
 
-    base = snapshot_keys(keys, tables)
-    price = strict_adjusted_close(price_as_of(keys, tables.prices), tables.splits)
-    mk = market_last_dates(keys, tables.prices)
-    pr = price.join(mk, "as_of_date", "left").select(
-        "ticker",
-        "as_of_date",
-        "strict_close_adj",
-        F.col("bar.bar_date").alias("s_last"),
-        F.coalesce(
-            F.col("bar.bar_date").isNotNull() & (F.datediff("market_last", F.col("bar.bar_date")) > gap_days),
-            F.lit(False),
-        ).alias("s_delisted"),
-    )
+    base = snapshot_keys(keys, tables) if base is None else base
+    market = market_last_dates(keys, tables.prices if tables.sessions is None else tables.sessions)
     kc = keys.join(resolve_cik(tables.cik_map), "ticker")
     bal_states = strict_balance_states(tables.fundamentals)
     bal_key = asof_backward(
@@ -288,11 +288,11 @@ def strict_snapshot_keys(keys: DataFrame, tables: StoreTables, gap_days: int = 1
     )
     from pitlake.operators.fundamentals import free_cash_flow
 
-    j = base.join(pr, ["ticker", "as_of_date"], "left").join(fund, ["ticker", "as_of_date"], "left")
+    j = strict_adjusted_close(base, tables.splits).join(market, "as_of_date", "left").join(fund, ["ticker", "as_of_date"], "left")
     replaced = {
         "close_adj": F.col("strict_close_adj"),
-        "last_trading_date": F.col("s_last"),
-        "is_delisted": F.coalesce("s_delisted", F.lit(False)),
+        "last_trading_date": F.col("bar_date"),
+        "is_delisted": F.coalesce(F.datediff("market_last", "bar_date") > gap_days, F.lit(False)),
         "sp500_exit_date": F.lit(None).cast("date"),
         "free_cash_flow_ttm": free_cash_flow(F.col("s_operating_cash_flow_ttm"), F.col("s_capex_ttm")),
     }
@@ -320,6 +320,37 @@ def strict_snapshots_for(keys: DataFrame, tables: StoreTables, gap_days: int = 1
     return _defaults_for(k, strict_snapshot_keys(k, tables, gap_days), []).select(*SNAPSHOT_COLUMNS)
 
 
+def changed_fields(requests: DataFrame, default: DataFrame, strict: DataFrame) -> DataFrame:
+    """Per snapshot field, how many requests get another value under the no-lookahead rules.
+
+    ``default`` and ``strict`` hold both snapshots of each distinct key; a key
+    counts once for every request that asks it.  Requests without a ticker or date
+    get the same defaults either way.  Doubles differ beyond a relative 1e-9; null
+    differs from any value.
+    """
+    fields = [f for f in SNAPSHOT_SCHEMA.fields if f.name not in ("ticker", "as_of_date")]
+    key = ["ticker", "as_of_date"]
+    both = default.select(*key, F.struct(*[f.name for f in fields]).alias("a")).join(
+        strict.select(*key, F.struct(*[f.name for f in fields]).alias("b")), key)
+
+    def differs(f) -> Column:
+        a, b = F.col(f"a.{f.name}"), F.col(f"b.{f.name}")
+        if f.dataType.typeName() != "double":
+            return ~a.eqNullSafe(b)
+        near = F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | F.coalesce(near & ~F.isnan(a) & ~F.isnan(b), F.lit(False)))
+
+    counts = (
+        requests.groupBy(*key).agg(F.count("*").alias("n"))
+        .join(both, key, "left")
+        .agg(F.sum("n").alias("requests"),
+             *[F.sum(F.when(F.col("a").isNotNull() & differs(f), F.col("n")).otherwise(0)).alias(f.name) for f in fields])
+    )
+    per_field = F.explode(F.array(*[F.struct(F.lit(f.name).alias("field"), F.col(f.name).alias("differing")) for f in fields]))
+    return counts.select(F.coalesce("requests", F.lit(0)).alias("requests"), per_field.alias("f")).select(
+        "f.field", "requests", F.coalesce("f.differing", F.lit(0)).alias("differing"))
+
+
 def stale_prices(keys: DataFrame, prices: DataFrame, max_sessions: int = 5) -> DataFrame:
     """Keys whose last bar trails the market by more than ``max_sessions`` sessions.
 

@@ -43,6 +43,18 @@ def ingest_new_quarters(spark: SparkSession, root: str) -> DataFrame:
     return sj.ingest_new_quarters(spark, root, _store(spark))
 
 
+def load_quarter_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Load a new store's fundamentals from the landed zip archives; the stored rows."""
+    store = _store(spark)
+    sj.load_quarter_archives(spark, Landed(spark, root).table("archive_files"), store)
+    return wr.read_fundamentals(spark, store)
+
+
+def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the filing, fact and tag files in every readable landed archive."""
+    return ar.unpack_archives(Landed(spark, root).table("archive_files"))
+
+
 def update_prices(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store bars landed up to ``cutoff``, then append what landed after it; the updated store."""
     store = _store(spark)

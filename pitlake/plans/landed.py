@@ -8,8 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.operators.fundamentals import build_fundamentals
-from pitlake.operators.membership import membership_timeline
-from pitlake.operators.prices import process_prices
+from pitlake.operators.membership import constituents_on, membership_timeline
+from pitlake.operators.prices import clean_bars, process_prices
 from pitlake.operators.snapshot import StoreTables
 from pitlake.session import configure, materialize
 from pitlake.sources.landed import (
@@ -79,6 +79,29 @@ class Landed:
     def spells(self) -> DataFrame:
         return membership_timeline(self.changes())
 
+    def tables_for(self, keys: DataFrame | None = None) -> StoreTables:
+        """The stored tables derived on the fly, with prices of the keys' tickers only.
+
+        Nothing is written: a lookup reads the landed bars of its tickers and the
+        filings of their companies.
+        """
+        bars = self.raw_bars()
+        sessions = clean_bars(bars).select("date")
+        if keys is not None:
+            bars = bars.join(keys.select("ticker").distinct(), "ticker", "left_semi")
+        return StoreTables(
+            prices=process_prices(bars, self.splits()),
+            spells=self.spells(),
+            cik_map=self.cik_map(),
+            fundamentals=self.fundamentals(),
+            splits=self.splits(),
+            sessions=sessions,
+        )
+
+    def members_on(self, dates: DataFrame) -> DataFrame:
+        """Index members on each date, written once: every part of a lookup starts from them."""
+        return materialize(self.spark, constituents_on(dates, self.spells()), "members")
+
     def store(self) -> StoreTables:
         """The stored tables derived from the landed ones, each computed once.
 

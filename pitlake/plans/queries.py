@@ -19,8 +19,12 @@ from pitlake.operators import fundamentals as fu
 from pitlake.operators import membership as mb
 from pitlake.operators import prices as pr
 from pitlake.operators import snapshot as sn
+from pitlake.operators.backtest import value_groups
 from pitlake.plans.landed import Landed
-from pitlake.sources.pages import extract_change_tables, normalize_changes
+from pitlake.schemas import TTM_FIELDS
+from pitlake.session import materialize
+from pitlake.sources.landed import read_numeric_facts as read_facts
+from pitlake.sources.pages import change_reasons, extract_change_tables, newest_page, normalize_changes
 
 # Default request date of the single-date reports.
 DEFAULT_AS_OF = dt.date(2019, 12, 31)
@@ -63,6 +67,12 @@ def adjusted_price_history(spark: SparkSession, root: str, as_of_date=DEFAULT_AS
     return pr.adjusted_history(lt.prices(), lt.splits(), _date(as_of_date))
 
 
+def total_return_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily growth of one unit of money in each ticker since its first bar, dividends reinvested."""
+    lt = Landed(spark, root)
+    return pr.total_return(lt.prices(), lt.dividends()).select("ticker", "date", "total_return")
+
+
 def latest_bar(spark: SparkSession, root: str) -> DataFrame:
     """The newest stored bar of every ticker."""
     return pr.latest_bar(Landed(spark, root).prices())
@@ -138,10 +148,8 @@ def delisting_status(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the ticker's last bar date over the whole store and whether it precedes the date."""
     lt = Landed(spark, root)
     req = lt.requests()
-    prices = lt.prices()
-    m = sn.price_as_of(sn.distinct_keys(req), prices)
-    last = sn.last_trading_dates(prices)
-    j = req.join(m, ["ticker", "as_of_date"], "left").join(last, "ticker", "left")
+    m = sn.price_and_last_date(sn.distinct_keys(req), lt.prices())
+    j = req.join(m, ["ticker", "as_of_date"], "left")
     has = F.col("bar").isNotNull()
     return j.select(
         "request_id",
@@ -154,10 +162,9 @@ def strict_delisting(spark: SparkSession, root: str, gap_days: int = 10) -> Data
     """Per request, last bar up to its date; delisted when it trails the market by over gap_days."""
     lt = Landed(spark, root)
     req = lt.requests()
-    prices = lt.prices()
     keys = sn.distinct_keys(req)
-    m = sn.price_as_of(keys, prices)
-    mk = sn.market_last_dates(keys, prices)
+    m = sn.price_and_last_date(keys, lt.prices())
+    mk = sn.market_last_dates(keys, pr.clean_bars(lt.raw_bars()))
     j = req.join(m, ["ticker", "as_of_date"], "left").join(mk, "as_of_date", "left")
     last = F.col("bar.bar_date")
     return j.select(
@@ -227,6 +234,18 @@ def distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
     return p.unionByName(m).distinct()
 
 
+def index_turnover_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar year and stated reason, how many tickers entered and left the index."""
+    rows = materialize(spark, extract_change_tables(newest_page(Landed(spark, root).pages())), "change-rows")
+    return mb.turnover_by_reason(mb.spells_with_rows(normalize_changes(rows)), change_reasons(rows).drop("page_id"))
+
+
+def membership_crosscheck(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers that only the historical constituent lists or only the timeline has, per list."""
+    lt = Landed(spark, root)
+    return mb.compare_constituents(lt.table("constituent_lists"), lt.spells())
+
+
 def index_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per calendar year: spells entering and leaving, and members on December 31."""
     return mb.index_turnover(Landed(spark, root).spells())
@@ -276,6 +295,13 @@ def build_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     return Landed(spark, root).fundamentals()
 
 
+def restatement_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every later change of a company-wide fact: what was filed before, what replaced it and when."""
+    lt = Landed(spark, root)
+    company_wide = lt.table("filing_facts").where(F.col("segments").isNull() & F.col("coreg").isNull())
+    return fu.restatements(fu.build_fundamentals(lt.submissions(), read_facts(company_wide)))
+
+
 def facts_as_known(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """Every company fact as known on a date; a later filing replaces earlier ones."""
     return fu.facts_as_known(Landed(spark, root).fundamentals(), _date(as_of_date))
@@ -400,7 +426,7 @@ def valuation_ratios(spark: SparkSession, root: str) -> DataFrame:
 def point_in_time_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The 38-field snapshot of every lookup request."""
     lt = Landed(spark, root)
-    return sn.point_in_time_snapshot(lt.requests(), lt.store())
+    return sn.point_in_time_snapshot(lt.requests(), lt.tables_for(sn.distinct_keys(lt.requests())))
 
 
 def universe_snapshot(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF,
@@ -410,28 +436,21 @@ def universe_snapshot(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF,
         return universe_snapshot_all(spark, root, as_of_date)
     if universe != "sp500":
         raise ValueError(f"unknown universe {universe!r}; use 'sp500' or 'all'")
-    lt = Landed(spark, root)
-    store = lt.store()
-    d = mb.dates_frame(spark, [_date(as_of_date)])
-    keys = mb.constituents_on(d, store.spells)
-    return sn.snapshots_for(keys, store)
+    return snapshot_panel(spark, root, [_date(as_of_date)])
 
 
 def universe_snapshot_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """Snapshots of every ticker with any stored price, on a date."""
     lt = Landed(spark, root)
-    store = lt.store()
-    keys = store.prices.select("ticker").distinct().withColumn("as_of_date", F.lit(_date(as_of_date)))
-    return sn.snapshots_for(keys, store)
+    keys = pr.clean_bars(lt.raw_bars()).select("ticker").distinct().withColumn("as_of_date", F.lit(_date(as_of_date)))
+    return sn.snapshots_for(keys, lt.tables_for())
 
 
 def snapshot_panel(spark: SparkSession, root: str, dates: Sequence | None = None) -> DataFrame:
     """Index-member snapshots for every date of a calendar (default month ends 2000-2025)."""
     lt = Landed(spark, root)
-    store = lt.store()
-    d = mb.dates_frame(spark, dates or month_ends(PANEL_START, PANEL_END))
-    keys = mb.constituents_on(d, store.spells)
-    return sn.snapshots_for(keys, store)
+    keys = lt.members_on(mb.dates_frame(spark, dates or month_ends(PANEL_START, PANEL_END)))
+    return sn.snapshots_for(keys, lt.tables_for(keys))
 
 
 def top_market_cap(spark: SparkSession, root: str, dates: Sequence | None = None, k: int = 10) -> DataFrame:
@@ -481,16 +500,45 @@ def strict_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
 def strict_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every request's snapshot under the no-lookahead rules."""
     lt = Landed(spark, root)
-    return sn.strict_point_in_time_snapshot(lt.requests(), lt.store())
+    return sn.strict_point_in_time_snapshot(lt.requests(), lt.tables_for(sn.distinct_keys(lt.requests())))
 
 
 def strict_universe_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF) -> DataFrame:
     """Strict snapshots of every ticker that had traded by the date."""
     lt = Landed(spark, root)
-    store = lt.store()
     d = _date(as_of_date)
-    keys = store.prices.where(F.col("date") <= F.lit(d)).select("ticker").distinct().withColumn("as_of_date", F.lit(d))
-    return sn.strict_snapshots_for(keys, store)
+    traded = pr.clean_bars(lt.raw_bars()).where(F.col("date") <= F.lit(d))
+    return sn.strict_snapshots_for(traded.select("ticker").distinct().withColumn("as_of_date", F.lit(d)), lt.tables_for())
+
+
+def lookahead_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot field, how many requests get another value under the no-lookahead rules.
+
+    Tells which stored fields a backtest must not trust.
+    """
+    lt = Landed(spark, root)
+    keys = sn.distinct_keys(lt.requests())
+    tables = lt.tables_for(keys)
+    default = materialize(spark, sn.snapshot_keys(keys, tables), "snapshots")
+    return sn.changed_fields(lt.requests(), default, sn.strict_snapshot_keys(keys, tables, base=default))
+
+
+def value_backtest(spark: SparkSession, root: str, dates: Sequence | None = None) -> DataFrame:
+    """Mean return of index members in five groups by earnings yield, per holding period.
+
+    Members on each rebalance date (default every month end from 2010 on) are
+    ranked by earnings per share as known then over their last close, and held
+    until the next date.  Group 1 has the highest yields, group 0 the members
+    without one.  Removed and delisted members stay in, at their last price.
+    """
+    lt = Landed(spark, root)
+    days = sorted(_date(d) for d in dates or month_ends("2010-01-31", PANEL_END))
+    periods = spark.createDataFrame(list(zip(days, days[1:])), "as_of_date date, next_date date")
+    members = materialize(spark, mb.constituents_on(periods, lt.spells()).join(periods, "as_of_date"), "members")
+    bars = lt.raw_bars().join(members.select("ticker").distinct(), "ticker", "left_semi")
+    returns = pr.total_return(pr.process_prices(bars, lt.splits()), lt.dividends())
+    eps = lt.fundamentals().where(F.col("tag") == TTM_FIELDS["eps_basic_ttm"])
+    return value_groups(members, returns, fu.resolve_cik(lt.cik_map()), eps)
 
 
 def stale_member_prices(spark: SparkSession, root: str, dates: Sequence | None = None,

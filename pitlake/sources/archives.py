@@ -1,8 +1,9 @@
-"""Landing-folder listings of the quarterly financial-statement data sets.
+"""Landed quarterly financial-statement data sets: folder listings and zip archives.
 
-Works from a listing table (path, bytes, modified) such as a ``binaryFile``
-scan without content or a cloud inventory, so deciding what to load never
-opens the large files themselves.
+The listing functions work from a table (path, bytes, modified) such as a
+``binaryFile`` scan without content or a cloud inventory, so deciding what to
+load never opens the large files themselves.  The archive functions take a
+``binaryFile`` scan with content and stream the members of each archive.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -88,47 +90,95 @@ def quarter_calendar(spark: SparkSession, listing: DataFrame, start: str = "2009
 
 # ---------------------------------------------------------------- archives
 
-ARCHIVE_ROWS_SCHEMA = "archive string, member string, line_no bigint, line string"
-# Lines emitted per Arrow batch while streaming an archive member.
-LINES_PER_BATCH = 50_000
-
-
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                for info in zf.infolist():
-                    name = info.filename.rsplit("/", 1)[-1]
-                    if name not in REQUIRED_FILES:
-                        continue
-                    with zf.open(info) as fh:
-                        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
-                        buf: list[tuple] = []
-                        for i, line in enumerate(text):
-                            buf.append((path, name, i, line.rstrip("\r\n")))
-                            if len(buf) >= LINES_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
-                                buf = []
-                        if buf:
-                            yield pd.DataFrame(buf, columns=["archive", "member", "line_no", "line"])
+# Characters of a member read at a time, and so the size of a batch of lines.
+CHARS_PER_BATCH = 8_000_000
+LINES_SCHEMA = "archive string, member string, line_no bigint, header string, line string"
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, NotImplementedError, RuntimeError, ValueError)
+
+
+def _members(zf: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
+    return {i.filename.rsplit("/", 1)[-1]: i for i in zf.infolist()}
+
+
+def _state(content: bytes) -> str:
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            if zf.testzip() is not None:
+                return "failed"
+            return "complete" if set(REQUIRED_FILES) <= set(_members(zf)) else "incomplete"
+    except UNREADABLE:
+        return "failed"
+
+
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """(path, quarter, state) per archive.
+
+    ``quarter`` is the YYYYqN that its file name starts with (else null).  The state
+    is 'failed' if any member cannot be read in full, else 'incomplete' if a
+    required file is missing, else 'complete'.
+    """
+    def states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pd.DataFrame({"path": pdf["path"], "state": [_state(c) for c in pdf["content"]]})
+
+    quarter = F.regexp_extract("path", r"(?:^|/)([0-9]{4}q[1-4])[^/]*$", 1)
+    return archives.select("path", "content").mapInPandas(states, "path string, state string").select(
+        "path", F.nullif(quarter, F.lit("")).alias("quarter"), "state")
+
+
+def _blocks(text: io.TextIOBase) -> Iterator[list[str]]:
+    """The lines of a text in lists of bounded size."""
+    while lines := text.readlines(CHARS_PER_BATCH):
+        yield [line.rstrip("\r\n") for line in lines]
+
+
+def archive_lines(archives: DataFrame, members: Iterable[str] = REQUIRED_FILES) -> DataFrame:
+    """Every line below the header of the given members, with that header and its line number.
+
+    One task streams an archive in batches, so no unpacked member is held whole.
+    The archives must be readable (see ``inspect_archives``).
+    """
+    members = tuple(members)
+
+    def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    found = _members(zf)
+                    for name in members:
+                        if name not in found:
+                            continue
+                        with zf.open(found[name]) as raw:
+                            text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n")
+                            header, start = text.readline().rstrip("\r\n"), 1
+                            for block in _blocks(text):
+                                yield pd.DataFrame({"archive": path, "member": name, "line_no": range(start, start + len(block)),
+                                                    "header": header, "line": block})
+                                start += len(block)
+
+    return archives.select("path", "content").mapInPandas(lines, LINES_SCHEMA).where(F.col("line") != "")
+
+
+def _cell(name: str) -> F.Column:
+    """A line's cell under a header name: null if it is empty, or if the line or header lacks it."""
+    at = F.array_position(F.split("header", "\t"), name).cast("int")
+    return F.when(at > 0, F.nullif(F.try_element_at(F.split("line", "\t"), at), F.lit("")))
+
+
+def member_table(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Lines of one member as text columns, taken by header name whatever their order."""
+    return lines.select("archive", *[_cell(c).alias(c) for c in columns])
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Lines of the sub, num and tag members of zip archives, streamed in batches.
+    """The rows of the sub, num and tag members of all readable archives.
 
-    ``archives`` is a ``binaryFile`` scan (path, content).  Each archive is
-    read by one task that decompresses its members incrementally and emits
-    bounded batches of lines, so no unpacked member is held whole.
+    Returns (archive, member, line_no, cells); ``cells`` maps each header name to
+    the row's text.  Missing cells are null, those beyond the header are cut.
     """
-    return archives.select("path", "content").mapInPandas(_archive_lines, ARCHIVE_ROWS_SCHEMA)
-
-
-def archive_table(lines: DataFrame, member: str) -> DataFrame:
-    """One member's lines as columns named by its header line (all text, tab-separated)."""
-    m = lines.where(F.col("member") == member)
-    header = m.where(F.col("line_no") == 0).select("archive", F.split("line", "\t").alias("header"))
-    body = m.where(F.col("line_no") > 0).join(header, "archive")
-    fields = F.split("line", "\t", -1)
-    # Pair each header name with its field; a short line gives nulls, extra fields are cut.
-    entries = F.transform("header", lambda h, i: F.struct(h.alias("key"), F.try_element_at(fields, i + 1).alias("value")))
-    return body.select("archive", F.map_from_entries(entries).alias("row"))
+    readable = archives.join(inspect_archives(archives).where("state != 'failed'"), "path", "left_semi")
+    names, values = F.split("header", "\t"), F.split("line", "\t")
+    cells = F.map_from_entries(F.transform(
+        F.array_distinct(names),
+        lambda n: F.struct(n.alias("key"), F.nullif(F.try_element_at(values, F.array_position(names, n).cast("int")), F.lit("")))))
+    return archive_lines(readable).select("archive", "member", "line_no", cells.alias("cells"))

@@ -240,6 +240,13 @@ def normalize_changes(rows: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
+def change_reasons(rows: DataFrame) -> DataFrame:
+    """(page_id, seq, reason) of change-table rows: the first column headed 'reason', trimmed, blank as null."""
+    at = F.array_position(F.transform("headers", lambda h: F.lower(h).contains("reason")), True)
+    cell = F.when(at > 0, F.try_element_at("cells", at.cast("int")))
+    return rows.select("page_id", "seq", _clean_name(cell).alias("reason"))
+
+
 def newest_page(pages: DataFrame) -> DataFrame:
     """The stored page with the greatest fetched_at (ties: larger page_id)."""
     top = pages.select("page_id", "fetched_at").orderBy(

@@ -49,8 +49,9 @@ def conform_prices(df: DataFrame) -> DataFrame:
             conv = c if src == f.dataType else c.try_cast(f.dataType)
         cast.append(conv.alias(f.name))
         bad.append(F.sum(F.when(c.isNotNull() & conv.isNull(), 1).otherwise(0)).alias(f.name))
-    counts = df.agg(*bad).first()
-    failed = {k: v for k, v in counts.asDict().items() if v}
+    # Columns that have their stored type already cannot fail.
+    bad = [b for b, f in zip(bad, PRICE_SCHEMA.fields) if df.schema[f.name].dataType != f.dataType]
+    failed = {k: v for k, v in df.agg(*bad).first().asDict().items() if v} if bad else {}
     if failed:
         raise SchemaError(f"price batch has values that do not convert: {failed}")
     return df.select(*cast)
@@ -161,7 +162,7 @@ def stored_quarters(spark: SparkSession, root: str) -> DataFrame:
 
 def read_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(root, "fundamentals")
-    df = spark.read.option("basePath", path).parquet(path)
+    df = spark.read.schema(FUNDAMENTALS_SCHEMA).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in FUNDAMENTALS_SCHEMA.fields])
 
 

@@ -2,9 +2,9 @@ import datetime as dt
 import io
 import zipfile
 
-from pyspark.sql import functions as F
-
+from pitlake.jobs import store_jobs as sj
 from pitlake.sources import archives as ar
+from pitlake.store.writers import read_fundamentals
 
 ROOT = "landing/financial-statements"
 
@@ -31,18 +31,60 @@ def test_completeness_pending_and_calendar(spark):
     assert ar.quarter_calendar(spark, lst, "2024q2", "2023q1", dt.date(2024, 5, 20)).count() == 0
 
 
-def test_unpack_archives_streams_members(spark, tmp_path):
+def archive(**members):
     buf = io.BytesIO()
-    # Made-up archive contents for the test.
-    with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("sub.txt", "adsh\tcik\tform\nA-1\t10\t10-K\nA-2\t11\n")
-        zf.writestr("num.txt", "adsh\ttag\tvalue\nA-1\tAssets\t5\n")
-        zf.writestr("readme.htm", "<p>ignored</p>")
-    path = tmp_path / "2024q1.zip"
-    path.write_bytes(buf.getvalue())
-    files = spark.read.format("binaryFile").load(str(path))
-    lines = ar.unpack_archives(files)
-    assert sorted((r.member, r.line_no) for r in lines.collect()) == [
-        ("num.txt", 0), ("num.txt", 1), ("sub.txt", 0), ("sub.txt", 1), ("sub.txt", 2)]
-    sub = {r.row["adsh"]: (r.row["cik"], r.row["form"]) for r in ar.archive_table(lines, "sub.txt").collect()}
-    assert sub == {"A-1": ("10", "10-K"), "A-2": ("11", None)}
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, text in members.items():
+            zf.writestr(f"{name}.txt", text)
+    return buf.getvalue()
+
+
+# Archive contents made up for the tests; the columns of the two quarters differ in order.
+SUB = "adsh\tcik\tname\tform\tperiod\tfiled\tprevrpt\nA-1\t10\tOak Ltd\t10-K\t20231231\t20240220\t0\n"
+NUM = "adsh\ttag\tddate\tqtrs\tuom\tvalue\tfootnote\n"
+FACTS = "A-1\tAssets\t20231231\t0\tUSD\t5\t\nA-1\tAssets\t20231231\t0\tUSD\t5\t\nA-1\tGoodwill\t20231231\t0\tUSD\tn/a\n"
+SUB_2 = "filed\tform\tname\tcik\tadsh\tperiod\n20240520\t10-Q\tElm\t11\tB-1\t20240331\n"
+NUM_2 = "value\tuom\tadsh\tqtrs\tddate\ttag\r\n7\tUSD\tB-1\t1\t20240331\tRevenues\textra\r\n\r\n8\tUSD\tB-1\r\n"
+
+
+def landed(spark, **files):
+    return spark.createDataFrame([(f"{ROOT}/{n.replace('_', '-')}.zip", bytearray(c)) for n, c in files.items()],
+                                 "path string, content binary")
+
+
+def test_unpack_archives_gives_rows_of_readable_archives(spark):
+    good = archive(sub=SUB, num=NUM_2, readme="ignored")
+    rows = ar.unpack_archives(landed(spark, **{"2024q1": good, "2024q2": good[: len(good) // 2]})).collect()
+    assert sorted((r.member, r.line_no) for r in rows) == [("num.txt", 1), ("num.txt", 3), ("sub.txt", 1)]
+    cells = {r.line_no: r.cells for r in rows if r.member == "num.txt"}
+    assert cells[1] == dict(value="7", uom="USD", adsh="B-1", qtrs="1", ddate="20240331", tag="Revenues")
+    assert cells[3] == dict(value="8", uom="USD", adsh="B-1", qtrs=None, ddate=None, tag=None)
+
+
+def test_load_quarter_archives_skips_bad_ones_and_can_run_again(spark, tmp_path):
+    damaged = bytearray(archive(sub=SUB, num=NUM + FACTS * 50, tag="tag\n"))
+    damaged[len(damaged) // 2] ^= 255
+    files = landed(spark, **{
+        "2024q1": archive(sub=SUB, num=NUM + FACTS, tag="tag\n"),
+        # The rest of that quarter; it lists the same filing again.
+        "2024q1_02": archive(sub=SUB, num=NUM + "A-1\tLiabilities\t20231231\t0\tUSD\t2\t\n", tag="tag\n"),
+        "2024q2": archive(sub=SUB_2, num=NUM_2, tag="tag\n"),
+        "2023q4": archive(sub=SUB, num=NUM + FACTS), "2023q3": damaged, "_download": archive(sub=SUB, num=NUM, tag="tag\n"),
+    })
+    want = [("2024q1", "A-1", "Assets", 5.0), ("2024q1", "A-1", "Assets", 5.0), ("2024q1", "A-1", "Goodwill", None),
+            ("2024q1", "A-1", "Liabilities", 2.0), ("2024q2", "B-1", "Revenues", 7.0)]
+    for _ in range(2):
+        report = sj.load_quarter_archives(spark, files, str(tmp_path))
+        stored = read_fundamentals(spark, str(tmp_path))
+        assert sorted((r.quarter, r.adsh, r.tag, r.value) for r in stored.collect()) == want
+    assert {r.path.rsplit("/", 1)[-1][:-4]: r.status for r in report.collect()} == {
+        "2024q1": "written", "2024q1-02": "written", "2024q2": "written", "2023q4": "incomplete", "2023q3": "failed",
+        "-download": "incomplete"}
+    filing = stored.where("adsh = 'B-1'").first()
+    assert (filing.cik, filing["name"], filing.form, filing.filed_date, filing.fact_date) == (
+        11, "Elm", "10-Q", dt.date(2024, 5, 20), dt.date(2024, 3, 31))
+
+
+def test_a_load_without_any_usable_archive_stores_no_rows(spark, tmp_path):
+    sj.load_quarter_archives(spark, landed(spark, **{"2024q1": b"no archive"}), str(tmp_path))
+    assert read_fundamentals(spark, str(tmp_path)).count() == 0

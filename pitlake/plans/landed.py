@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.operators.fundamentals import build_fundamentals
+from pitlake.operators.fundamentals import build_fundamentals, fundamentals_history, resolve_cik
 from pitlake.operators.membership import constituents_on, membership_timeline
 from pitlake.operators.prices import clean_bars, process_prices
 from pitlake.operators.snapshot import StoreTables
@@ -77,29 +77,32 @@ class Landed:
         return normalize_changes(extract_change_tables(newest_page(self.pages())))
 
     def spells(self) -> DataFrame:
-        return membership_timeline(self.changes())
+        return self._cache["spells"] if "spells" in self._cache else membership_timeline(self.changes())
 
-    def tables_for(self, keys: DataFrame | None = None) -> StoreTables:
-        """The stored tables derived on the fly, with prices of the keys' tickers only.
+    def tables_for(self, keys: DataFrame) -> StoreTables:
+        """The stored tables as far as lookups of the keys' tickers need them.
 
-        Nothing is written: a lookup reads the landed bars of its tickers and the
-        filings of their companies.
+        Prices are processed in passing, from the landed bars of these tickers.  Only
+        the fundamentals of their companies are written, since every part of a filing
+        state reads them.
         """
+        tickers = keys.select("ticker").distinct()
+        companies = resolve_cik(self.cik_map()).join(tickers, "ticker", "left_semi").select("cik").distinct()
+        known = materialize(self.spark, self.fundamentals().join(companies, "cik", "left_semi"), "known-facts")
         bars = self.raw_bars()
-        sessions = clean_bars(bars).select("date")
-        if keys is not None:
-            bars = bars.join(keys.select("ticker").distinct(), "ticker", "left_semi")
         return StoreTables(
-            prices=process_prices(bars, self.splits()),
+            prices=process_prices(bars.join(tickers, "ticker", "left_semi"), self.splits()),
             spells=self.spells(),
             cik_map=self.cik_map(),
-            fundamentals=self.fundamentals(),
+            fundamentals=known,
             splits=self.splits(),
-            sessions=sessions,
+            history=fundamentals_history(known),
+            sessions=clean_bars(bars).select("date"),
         )
 
     def members_on(self, dates: DataFrame) -> DataFrame:
-        """Index members on each date, written once: every part of a lookup starts from them."""
+        """Index members on each date, written once, like the timeline: all of a lookup starts from them."""
+        self._cache["spells"] = materialize(self.spark, self.spells(), "spells")
         return materialize(self.spark, constituents_on(dates, self.spells()), "members")
 
     def store(self) -> StoreTables:

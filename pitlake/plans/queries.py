@@ -443,7 +443,7 @@ def universe_snapshot_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_
     """Snapshots of every ticker with any stored price, on a date."""
     lt = Landed(spark, root)
     keys = pr.clean_bars(lt.raw_bars()).select("ticker").distinct().withColumn("as_of_date", F.lit(_date(as_of_date)))
-    return sn.snapshots_for(keys, lt.tables_for())
+    return sn.snapshots_for(keys, lt.tables_for(keys))
 
 
 def snapshot_panel(spark: SparkSession, root: str, dates: Sequence | None = None) -> DataFrame:
@@ -508,7 +508,8 @@ def strict_universe_all(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF
     lt = Landed(spark, root)
     d = _date(as_of_date)
     traded = pr.clean_bars(lt.raw_bars()).where(F.col("date") <= F.lit(d))
-    return sn.strict_snapshots_for(traded.select("ticker").distinct().withColumn("as_of_date", F.lit(d)), lt.tables_for())
+    keys = traded.select("ticker").distinct().withColumn("as_of_date", F.lit(d))
+    return sn.strict_snapshots_for(keys, lt.tables_for(keys))
 
 
 def lookahead_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -152,21 +152,24 @@ def process_prices(bars: DataFrame, splits: DataFrame,
     (ticker, session), flags zero volume, adjusts the close for splits known
     by ``adjust_as_of`` (all splits when None) and flags price gaps.
     """
-    one = latest_delivery(clean_bars(bars))
-    flagged = gap_flags(one)
+    return _stored(gap_flags(latest_delivery(clean_bars(bars))), splits, adjust_as_of).select(*PRICE_COLUMNS)
+
+
+def process_batches(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """``process_prices`` of every landing batch on its own, in one plan, with its ``batch``."""
+    series = bars.withColumn("ticker", F.struct("batch", "ticker"))
+    flagged = gap_flags(latest_delivery(clean_bars(series)))
+    named = flagged.withColumn("batch", F.col("ticker.batch")).withColumn("ticker", F.col("ticker.ticker"))
+    return _stored(named, splits).select(*PRICE_COLUMNS, "batch")
+
+
+def _stored(flagged: DataFrame, splits: DataFrame, adjust_as_of: dt.date | str | None = None) -> DataFrame:
+    """Cleaned and flagged bars with the stored price columns, beside any others they have."""
     adjusted = adjust(flagged.withColumnRenamed("close", "close_unadj"), splits, adjust_as_of)
-    return adjusted.select(
-        "date",
-        "ticker",
-        "open",
-        "high",
-        "low",
-        "close_unadj",
-        "close_adj",
-        F.col("volume").cast("bigint").alias("volume"),
-        F.coalesce(F.col("volume") == 0, F.lit(False)).alias("volume_zero"),
-        "price_gap_flag",
-    ).select(*PRICE_COLUMNS)
+    return adjusted.withColumns({
+        "volume": F.col("volume").cast("bigint"),
+        "volume_zero": F.coalesce(F.col("volume") == 0, F.lit(False)),
+    })
 
 
 def flagged_gaps(bars: DataFrame) -> DataFrame:

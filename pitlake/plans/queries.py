@@ -94,27 +94,9 @@ def read_dividends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Each landing batch processed on its own, all batches unioned without dedupe.
-
-    Partitioning by (batch, ticker) makes every batch its own price series,
-    so all batches are processed in one plan rather than one job per batch.
-    """
+    """Each landing batch processed on its own, all batches together without dedupe."""
     lt = Landed(spark, root)
-    bars = lt.raw_bars().withColumn("ticker", F.concat_ws("\u0000", "batch", "ticker"))
-    p = pr.process_prices(bars, _batched_splits(lt.splits(), lt.raw_bars()))
-    parts = F.split(F.col("ticker"), "\u0000")
-    return p.withColumn("batch", parts[0]).withColumn("ticker", parts[1]).select(
-        "date", "ticker", "open", "high", "low", "close_unadj", "close_adj", "volume",
-        "volume_zero", "price_gap_flag", "batch",
-    )
-
-
-def _batched_splits(splits: DataFrame, bars: DataFrame) -> DataFrame:
-    """Split events keyed like batch-qualified tickers, one copy per (batch, ticker)."""
-    keys = bars.select("batch", "ticker").distinct()
-    return splits.join(keys, "ticker").select(
-        "date", "split_ratio", F.concat_ws("\u0000", "batch", "ticker").alias("ticker")
-    )
+    return pr.process_batches(lt.raw_bars(), lt.splits())
 
 
 # ---------------------------------------------------------------- price lookups

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators import prices as pr
 from pitlake.plans import queries as q
+from pitlake.plans.landed import Landed
 
 D = dt.date
 BAR = "ticker string, date date, open double, high double, low double, close double, volume bigint, " \
@@ -83,3 +84,14 @@ def test_latest_bar_and_range(spark):
     assert {(r.ticker, r.date) for r in pr.latest_bar(p).collect()} == {("A", D(2024, 1, 5)), ("B", D(2023, 1, 2))}
     rng = {r.ticker: (r.first_date, r.last_date, r.bars) for r in pr.price_date_range(p).collect()}
     assert rng["A"] == (D(2024, 1, 2), D(2024, 1, 5), 2)
+
+
+def test_batches_are_processed_on_their_own(spark, odd):
+    lt = Landed(spark, odd)
+    bars = lt.raw_bars()
+    got = pr.process_batches(bars, lt.splits())
+    assert got.select("batch").distinct().count() > 2
+    for batch in [r.batch for r in bars.groupBy("batch").count().orderBy(F.desc("count")).limit(2).collect()]:
+        want = pr.process_prices(bars.where(F.col("batch") == batch), lt.splits())
+        mine = got.where(F.col("batch") == batch).drop("batch")
+        assert sorted(map(str, mine.collect())) == sorted(map(str, want.collect()))

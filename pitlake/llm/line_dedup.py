@@ -15,18 +15,18 @@ WINDOW = 3
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per window: its document, first and last line, and 128-bit hash."""
+    """One row per window: its document and text, first and last line, and 128-bit hash."""
     for batch in batches:
         out = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
             lines = [(i, x) for i, line in enumerate(text.as_py().split("\n")) if (x := line.strip())]
             for k in range(len(lines) - WINDOW + 1):
                 part = lines[k : k + WINDOW]
                 h = xxhash.xxh3_128_digest("\n".join([x for _, x in part]).encode("utf-8", "replace"))
-                out.append((doc_id, part[0][0], part[-1][0], h))
+                out.append((doc_id, key, part[0][0], part[-1][0], h))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out), (pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["doc_id", "line", "last", "window"])
+                zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], ["doc_id", "text_key", "line", "last", "window"])
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -53,18 +53,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; all its columns are returned, with
     ``text`` cut.  Texts of fewer than three lines, null texts and rows without
     an id stay as they are.  A document that loses every line keeps an empty
-    text.  Repeated rows keep the same lines as each other.
+    text.  Repeated rows keep the same lines as each other; different texts with one
+    id are told apart by a hash.
     """
     ws = Workspace(spark, "lines")
     windows = ws.write(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
-        .mapInArrow(_windows, "doc_id long, line int, last int, window binary"), "windows")
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text").where("doc_id is not null and text is not null")
+        .mapInArrow(_windows, "doc_id long, text_key long, line int, last int, window binary"), "windows")
     repeated = windows.groupBy("window").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first")).where("copies > 1")
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "line")).alias("first")).where("copies > 1")
     later = (
-        windows.join(repeated, "window").where(F.struct("doc_id", "line") > F.col("first"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("line", "last")).alias("spans"))
+        windows.join(repeated, "window").where(F.struct("doc_id", "text_key", "line") > F.col("first"))
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line", "last")).alias("spans"))
     )
     cut = F.arrow_udf(_without, "string")(F.col("docs.text"), F.col("later.spans"))
-    joined = docs.alias("docs").join(later.alias("later"), F.col("docs.doc_id") == F.col("later.doc_id"), "left")
+    same = (F.col("docs.doc_id") == F.col("later.doc_id")) & (F.xxhash64("docs.text") == F.col("later.text_key"))
+    joined = docs.alias("docs").join(later.alias("later"), same, "left")
     return joined.select(*(cut.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))

@@ -122,12 +122,12 @@ def word_tokens(data: bytes):
 
 
 def _pieces(unit: Unit):
-    """(doc_id, text) batches to one row per piece: its place, anchor hash and content hash."""
+    """Batches of documents to one row per piece: its place, anchor hash and content hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"]):
                 if doc_id is None or text.as_py() is None:
                     continue
                 codes = unit.tokens(text.as_py())[0]
@@ -142,10 +142,10 @@ def _pieces(unit: Unit):
                 with np.errstate(over="ignore"):
                     grams = _grams_at(codes, at[starts], unit.gram)
                 out.append((grams.view(np.int64), content.view(np.int64), np.full(len(starts), doc_id, np.int64),
-                            starts.astype(np.int32), counts.astype(np.int32)))
+                            np.full(len(starts), key, np.int64), starts.astype(np.int32), counts.astype(np.int32)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                                 ["anchor", "content", "doc_id", "start", "n"])
+                                                 ["anchor", "content", "doc_id", "text_key", "start", "n"])
 
     return run
 
@@ -238,10 +238,16 @@ def _windows(unit: Unit):
     return run
 
 
+def as_bytes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the text's UTF-8 bytes and their hash, which tells texts apart that share an id."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return docs.withColumn("text_key", F.xxhash64("text"))
+
+
 def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare: Callable, earlier: bool) -> DataFrame:
-    """(doc_id, pieces): the repeated windows of each document that has any.
+    """(doc_id, text_key, pieces): the repeated windows of each document that has any.
 
-    ``docs`` has ``doc_id`` and ``text`` (binary).  A window counts as repeated
+    ``docs`` comes from ``as_bytes``.  A window counts as repeated
     if it also starts anywhere else or, with ``earlier``, in a document with a
     smaller ``doc_id``.  ``compare`` gets a list of ``(anchor, content, copies,
     doc_id, bytes)``, ordered by anchor and doc_id, and returns for each an
@@ -249,23 +255,23 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare:
     the piece's first window and runs of repeated windows counted from it.
     """
     ws = Workspace(spark, "repeats")
-    places = ws.write(docs.mapInArrow(_pieces(unit), "anchor long, content long, doc_id long, start int, n int"), "places")
+    places = ws.write(docs.mapInArrow(_pieces(unit), "anchor long, content long, doc_id long, text_key long, start int, n int"), "places")
     # Written first, so that the join can split the rows of a very common anchor.
     shared = ws.write(places.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     places = ws.write(places.join(shared, "anchor", "left_semi"), "shared")
     ws.drop("places", "anchors")
     kinds = ws.write(
         places.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("first")), "kinds")
+            F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "n")).alias("first")), "kinds")
     several = kinds.groupBy("anchor").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
     several = several.where("variants > 1" if earlier else "variants > 1 and fewest = 1").drop("fewest")
     wanted = (
         kinds.join(several, "anchor")
-        .select(F.col("first.doc_id").alias("doc_id"),
+        .select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"),
                 F.struct("anchor", "content", "copies", "first.doc_id", "variants", "first.start", "first.n").alias("w"))
-        .groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))
+        .groupBy("doc_id", "text_key").agg(F.collect_list("w").alias("wanted"))
     )
-    cut = ws.write(docs.join(wanted, "doc_id").select("text", "wanted").mapInArrow(_cut(unit), CUT_SCHEMA), "cut")
+    cut = ws.write(docs.join(wanted, ["doc_id", "text_key"]).select("text", "wanted").mapInArrow(_cut(unit), CUT_SCHEMA), "cut")
     within = (
         cut.where(F.col("variants") <= GROUP_LIMIT).drop("variants")
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "content")
@@ -288,9 +294,9 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare:
     everything = F.array(F.struct(F.lit(0).alias("at"), F.col("n")))
     return (
         places.join(found, ["anchor", "content"])
-        .select("doc_id", "start", F.when(settled, everything).otherwise(F.col("runs")).alias("runs"))
+        .select("doc_id", "text_key", "start", F.when(settled, everything).otherwise(F.col("runs")).alias("runs"))
         .where("runs is not null")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "runs")).alias("pieces"))
+        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "runs")).alias("pieces"))
     )
 
 
@@ -317,4 +323,4 @@ def cut_documents(docs: DataFrame, repeated: DataFrame, cut: Callable, schema: s
             yield pa.RecordBatch.from_arrays([pa.array(c) if any(x is not None for x in c) else pa.array(c, pa.int64())
                                               for c in map(list, zip(*rows))], names) if rows else batch.slice(0, 0)
 
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "pieces").mapInArrow(run, schema)
+    return docs.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", "pieces").mapInArrow(run, schema)

@@ -2,8 +2,9 @@
 
 Each document is factored against the blocks of all documents with a smaller
 id that share an anchor with it (see ``repeats``).  At each position the parser
-takes the longest factor that starts there and occurs in a reference block.  A
-factor of at least ``length`` words is a duplicate span.  The next factor starts
+looks up the next ``length`` words in the index of all blocks and extends the
+factor from the first block that has them as far as both texts agree.  Such a
+factor is a duplicate span; shorter ones are passed over word by word.  The next factor starts
 inside the last ``length - 1`` words of the one before, so that passages which
 cross a factor boundary are checked as well.
 """
@@ -14,9 +15,8 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlake.llm.repeats import Unit, covered, cut_documents, repeated_windows, word_tokens
+from pitlake.llm.repeats import Unit, as_bytes, covered, cut_documents, repeated_windows, word_tokens
 
 
 def earlier_factors(rows: list[tuple], length: int) -> list[np.ndarray]:
@@ -59,14 +59,14 @@ def remove_earlier_passages(spark: SparkSession, docs: DataFrame, length: int =
 
     ``docs`` needs ``doc_id`` and ``text``.  Words are the runs without ASCII
     white space, compared as they are; a null text has none.  Windows are judged
-    on the input.  Repeated rows have one id and so don't remove each other.
+    on the input.  Rows that share an id don't remove each other's words.
     Rows without a doc_id are returned uncut.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256, kept`` with the remaining
     words, joined by one space, in ``kept``.
     """
     unit = Unit(length, anchor, word_tokens)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    docs = as_bytes(docs)
     repeated = repeated_windows(spark, docs, unit, lambda rows: earlier_factors(rows, length), earlier=True)
 
     def cut(doc_id, data, pieces):

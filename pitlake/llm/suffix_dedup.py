@@ -20,9 +20,8 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitlake.llm.repeats import BYTE_CODES, Unit, byte_tokens, covered, cut_documents, gram_hashes, repeated_windows, runs_of
+from pitlake.llm.repeats import BYTE_CODES, Unit, as_bytes, byte_tokens, covered, cut_documents, gram_hashes, repeated_windows, runs_of
 
 ROUNDS = 4
 SHARDS = 4
@@ -95,8 +94,8 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
 
     ``docs`` needs ``doc_id`` and ``text``; texts count as UTF-8 bytes, a null
     text as empty, and matches never cross documents.  Strings are judged on
-    the input, so all copies go, the first one included.  A repeated row is one
-    more occurrence.  Rows without a doc_id are returned uncut.  ``length`` must
+    the input, so all copies go, the first one included.  A repeated row, or
+    another text with the same id, is one more occurrence.  Rows without a doc_id are returned uncut.  ``length`` must
     be a multiple of four.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` with the
@@ -105,7 +104,7 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
     if length % ROUNDS or not 0 < anchor <= length:
         raise ValueError(f"length must be a multiple of {ROUNDS} and no shorter than the anchor")
     unit = Unit(length, anchor, byte_tokens)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    docs = as_bytes(docs)
     repeated = repeated_windows(spark, docs, unit, lambda rows: repeated_starts([r[4] for r in rows], length), earlier=False)
 
     def cut(doc_id, data, pieces):

@@ -14,6 +14,12 @@ def test_later_passages_of_lines_go(spark, docs):
     assert remove_repeated_lines(spark, docs([])).count() == 0
 
 
+def test_lines_of_texts_with_one_id(spark, docs):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "own\nlines\nonly\nhere"), (2, None)]
+    got = {r.text for r in remove_repeated_lines(spark, docs(rows)).collect()}
+    assert got == {"a\nb\nc", "d", "own\nlines\nonly\nhere", None}
+
+
 def slow_targets(sizes: dict, weights=(5, 2, 1), share=1.5, repeats=2.0) -> dict:
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}

@@ -19,6 +19,8 @@ def corpus(seed: int) -> list[tuple[int, str | None]]:
     rows += [(100 + i, rows[i][1]) for i in range(10)]
     rows += [(200, None), (201, ""), (202, "a" * 700), (203, "ab " * 300), (204, "\t\n"), (205, "x " * 90), (206, text(20000))]  # longer than one stretch of anchors
     rows.append((207, rows[-1][1][500:75000]))
+    # Other texts with ids that are taken, one longer and one shorter than the first.
+    rows += [(203, rows[3][1] + passages[3] * 3), (206, passages[3] + passages[2]), (200, passages[3]), (203, "ab " * 300)]
     rnd.shuffle(rows)
     return rows
 

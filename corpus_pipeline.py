@@ -35,9 +35,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = near_duplicates(spark, docs, words=3, distance=3).where("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept"], "left_semi")
+    """Keep the document with the smallest id of each group of near duplicates, and of repeated rows one.
+
+    Documents without an id belong to no group and stay.
+    """
+    groups = near_duplicates(spark, docs, words=3, distance=3)
+    gone = groups.groupBy(F.col("doc_id").alias("gone")).agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first")
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,8 @@ gives their common prefix; neighbours still together when the prefix covers
 ``length`` bytes form a repeated interval.
 
 A symbol is a quarter of ``length``, read at every byte offset, so that four
-rounds decide and every byte position still has its own suffix.
+rounds decide and every byte position still has its own suffix.  For the same
+reason the shards' own transforms are sorted by four symbols, not to the end.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import hashlib
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.llm.repeats import BYTE_CODES, Unit, as_bytes, byte_tokens, covered, cut_documents, gram_hashes, repeated_windows, runs_of
@@ -35,11 +37,15 @@ def stable_order(symbols: np.ndarray) -> np.ndarray:
     return (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def shard_transform(nodes: np.ndarray, symbol: np.ndarray, before: np.ndarray, step: int, longest: int):
-    """Suffixes of one shard in order, and the symbol before each (0: none)."""
+def shard_transform(nodes: np.ndarray, symbol: np.ndarray, before: np.ndarray, step: int, rounds: int):
+    """Suffixes of one shard in order of their first ``rounds`` symbols, and the symbol before each (0: none).
+
+    Suffixes that agree so far stay unordered: a merge of as many rounds only
+    counts the symbols before them.
+    """
     ends = nodes[symbol[nodes] == 0]
     order = nodes
-    for _ in range(longest):
+    for _ in range(rounds):
         rest = order[before[order] > 0]
         order = np.concatenate((ends, rest[stable_order(before[rest])] - step))
     return order, before[order]
@@ -74,12 +80,12 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     whole = np.flatnonzero(left >= step)
     symbol = np.zeros(len(text), np.int64)
     grams = gram_hashes(BYTE_CODES[text], step)[whole]
-    symbol[whole] = np.unique(grams, return_inverse=True)[1] + 1
+    symbol[whole] = pd.factorize(grams)[0] + 1
     before = np.zeros(len(text), np.int64)
     follows = np.flatnonzero(place >= step)
     before[follows] = symbol[follows - step]
     cuts = bounds[np.unique(np.linspace(0, len(pieces), SHARDS + 1).astype(int))]
-    shards = [shard_transform(np.arange(a, b), symbol, before, step, int(sizes.max()) // step + 1) for a, b in pairwise(cuts)]
+    shards = [shard_transform(np.arange(a, b), symbol, before, step, ROUNDS) for a, b in pairwise(cuts)]
     ends = [int((symbol[a:b] == 0).sum()) for a, b in pairwise(cuts)]
     shard, interval = merge_transforms([t for _, t in shards], ends, ROUNDS)
     repeated = np.bincount(interval)[interval] > 1

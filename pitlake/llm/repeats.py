@@ -64,9 +64,9 @@ def gram_hashes(codes: np.ndarray, length: int) -> np.ndarray:
             span, power = span * 2, power * power
 
 
-def anchors(codes: np.ndarray, width: int, gram: int) -> np.ndarray:
-    """For every window start, the position of the window's anchor."""
-    picked = []
+def anchors(codes: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window start, the position of the window's anchor and the leading bits of its hash."""
+    picked, hashes = [], []
     for at in range(0, len(codes) - width + 1, CHUNK):
         part = codes[at : at + CHUNK + width - 1]
         keys = gram_hashes(part, gram) >> POSITION_BITS << POSITION_BITS
@@ -78,7 +78,8 @@ def anchors(codes: np.ndarray, width: int, gram: int) -> np.ndarray:
         if reach > span:
             keys = np.minimum(keys[: len(keys) - (reach - span)], keys[reach - span :])
         picked.append((keys & np.uint64((1 << int(POSITION_BITS)) - 1)).astype(np.int64) + at)
-    return np.concatenate(picked) if picked else np.zeros(0, np.int64)
+        hashes.append((keys >> POSITION_BITS).view(np.int64))
+    return (np.concatenate(picked), np.concatenate(hashes)) if picked else (np.zeros(0, np.int64),) * 2
 
 
 @dataclass(frozen=True)
@@ -133,15 +134,13 @@ def _pieces(unit: Unit):
                 codes = unit.tokens(text.as_py())[0]
                 if len(codes) < unit.width:
                     continue
-                at = anchors(codes, unit.width, unit.gram)
+                at, hashes = anchors(codes, unit.width, unit.gram)
                 starts = np.flatnonzero(np.diff(at, prepend=-1))
                 counts = np.diff(starts, append=len(at))
                 view = memoryview(np.ascontiguousarray(codes)).cast("B")
                 spans = zip((starts * 8).tolist(), ((starts + counts + unit.width - 1) * 8).tolist())
                 content = np.fromiter((xxhash.xxh3_64_intdigest(view[a:b]) for a, b in spans), np.uint64, len(starts))
-                with np.errstate(over="ignore"):
-                    grams = _grams_at(codes, at[starts], unit.gram)
-                out.append((grams.view(np.int64), content.view(np.int64), np.full(len(starts), doc_id, np.int64),
+                out.append((hashes[starts], content.view(np.int64), np.full(len(starts), doc_id, np.int64),
                             np.full(len(starts), key, np.int64), starts.astype(np.int32), counts.astype(np.int32)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
@@ -150,39 +149,30 @@ def _pieces(unit: Unit):
     return run
 
 
-def _grams_at(codes: np.ndarray, at: np.ndarray, gram: int) -> np.ndarray:
-    """Hashes of the grams that start at the given positions."""
-    total = np.zeros(len(at), np.uint64)
-    for k in range(gram):
-        total = total * BASE + codes[at + k]
-    return mix(total)
-
-
 def _cut(unit: Unit):
     """Documents with their wanted pieces to one row per piece with its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size = [], 0
-            for text, wanted in zip(batch["text"], batch["wanted"]):
-                data = text.as_py() or b""
+            wanted = batch["wanted"].flatten()
+            start, n = (np.asarray(wanted.field(c)) for c in ("start", "n"))
+            kept = [wanted.field(c) for c in CUT_NAMES[:-1]]
+            pieces, size, done, at = [], 0, 0, 0
+            for text, count in zip(batch["text"], batch["wanted"].value_lengths().to_pylist()):
+                data, own = text.as_py(), slice(at, at + count)
                 _, first, end = unit.tokens(data)
-                for w in wanted.as_py():
-                    last = min(w["start"] + w["n"] + unit.width - 2, len(end) - 1)
-                    w["piece"] = data[first[w["start"]] : end[last]]
-                    rows.append(w)
-                    size += len(w["piece"]) + 100
-                if size > 4_000_000:
-                    yield pa.RecordBatch.from_pylist(rows, schema=CUT_ARROW)
-                    rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=CUT_ARROW)
+                last = start[own] + n[own] + (unit.width - 2)
+                pieces += [data[a:b] for a, b in zip(first[start[own]].tolist(), end[last].tolist())]
+                at += count
+                size += len(data) + 100 * count
+                if size > 2_000_000 or at == len(start):
+                    yield pa.RecordBatch.from_arrays([*(c.slice(done, at - done) for c in kept), pa.array(pieces, pa.binary())], CUT_NAMES)
+                    pieces, size, done = [], 0, at
 
     return run
 
 
-CUT_ARROW = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("copies", pa.int64()), ("doc_id", pa.int64()),
-                       ("variants", pa.int64()), ("piece", pa.binary())])
+CUT_NAMES = ["anchor", "content", "copies", "doc_id", "variants", "piece"]
 CUT_SCHEMA = "anchor long, content long, copies long, doc_id long, variants long, piece binary"
 RUNS_SCHEMA = "anchor long, content long, runs array<struct<at:int,n:int>>"
 
@@ -245,14 +235,14 @@ def as_bytes(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare: Callable, earlier: bool) -> DataFrame:
-    """(doc_id, text_key, pieces): the repeated windows of each document that has any.
+    """(doc_id, text_key, runs): the repeated windows of each document that has any.
 
     ``docs`` comes from ``as_bytes``.  A window counts as repeated
     if it also starts anywhere else or, with ``earlier``, in a document with a
     smaller ``doc_id``.  ``compare`` gets a list of ``(anchor, content, copies,
     doc_id, bytes)``, ordered by anchor and doc_id, and returns for each an
-    array that flags its repeated windows.  ``pieces`` holds ``(start, runs)``:
-    the piece's first window and runs of repeated windows counted from it.
+    array that flags its repeated windows.  ``runs`` holds the first
+    window and the length of each run of repeated windows.
     """
     ws = Workspace(spark, "repeats")
     places = ws.write(docs.mapInArrow(_pieces(unit), "anchor long, content long, doc_id long, text_key long, start int, n int"), "places")
@@ -296,31 +286,31 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, unit: Unit, compare:
         places.join(found, ["anchor", "content"])
         .select("doc_id", "text_key", "start", F.when(settled, everything).otherwise(F.col("runs")).alias("runs"))
         .where("runs is not null")
-        .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "runs")).alias("pieces"))
+        .select("doc_id", "text_key", F.transform("runs", lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n"))).alias("runs"))
+        .groupBy("doc_id", "text_key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
     )
 
 
-def covered(n_tokens: int, width: int, pieces: list[dict] | None) -> np.ndarray:
-    """Flags the tokens that lie in any repeated window of a document."""
-    edges = np.zeros(n_tokens + 1, np.int64)
-    for piece in pieces or ():
-        for run in piece["runs"]:
-            a = piece["start"] + run["at"]
-            if a < n_tokens:
-                edges[a] += 1
-                edges[min(a + run["n"] + width - 1, n_tokens)] -= 1
-    return np.cumsum(edges[:-1]) > 0
+def covered(n_tokens: int, width: int, runs: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Flags the tokens that lie in any of the runs (first window, length) of repeated windows."""
+    at, n = runs
+    opened = np.bincount(at, minlength=n_tokens + 1)
+    closed = np.bincount(at + n + (width - 1), minlength=n_tokens + 1)
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def cut_documents(docs: DataFrame, repeated: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    """Apply ``cut(doc_id, bytes, pieces) -> row`` to every document, with or without repeats."""
+    """Apply ``cut(doc_id, bytes, runs) -> row`` to every document, with or without repeats."""
     names = [part.split()[0] for part in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [cut(d, t.as_py() or b"", p.as_py())
-                    for d, t, p in zip(batch["doc_id"].to_pylist(), batch["text"], batch["pieces"])]
+            runs = batch["runs"].flatten()
+            at, n = (np.asarray(runs.field(c)) for c in ("at", "n"))
+            ends = np.cumsum(batch["runs"].value_lengths().fill_null(0)).tolist()
+            rows = [cut(d, t.as_py() or b"", (at[a:b], n[a:b]))
+                    for d, t, a, b in zip(batch["doc_id"].to_pylist(), batch["text"], [0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([pa.array(c) if any(x is not None for x in c) else pa.array(c, pa.int64())
                                               for c in map(list, zip(*rows))], names) if rows else batch.slice(0, 0)
 
-    return docs.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", "pieces").mapInArrow(run, schema)
+    return docs.join(repeated, ["doc_id", "text_key"], "left").select("doc_id", "text", "runs").mapInArrow(run, schema)

@@ -69,9 +69,9 @@ def remove_earlier_passages(spark: SparkSession, docs: DataFrame, length: int =
     docs = as_bytes(docs)
     repeated = repeated_windows(spark, docs, unit, lambda rows: earlier_factors(rows, length), earlier=True)
 
-    def cut(doc_id, data, pieces):
+    def cut(doc_id, data, runs):
         words = data.split()
-        gone = covered(len(words), length, pieces)
+        gone = covered(len(words), length, runs)
         kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g])
         return doc_id, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept
 

@@ -113,8 +113,8 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
     docs = as_bytes(docs)
     repeated = repeated_windows(spark, docs, unit, lambda rows: repeated_starts([r[4] for r in rows], length), earlier=False)
 
-    def cut(doc_id, data, pieces):
-        gone = covered(len(data), length, pieces)
+    def cut(doc_id, data, runs):
+        gone = covered(len(data), length, runs)
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         return doc_id, len(data), int(gone.sum()), len(runs_of(gone)), hashlib.sha256(kept).hexdigest(), kept
 

@@ -9,9 +9,9 @@ suffix of the union is sorted again.  The round in which two neighbours part
 gives their common prefix; neighbours still together when the prefix covers
 ``length`` bytes form a repeated interval.
 
-A symbol is a quarter of ``length``, read at every byte offset, so that four
-rounds decide and every byte position still has its own suffix.  For the same
-reason the shards' own transforms are sorted by four symbols, not to the end.
+A symbol is half of ``length``, read at every byte offset, so that two rounds
+decide and every byte position still has its own suffix.  For the same
+reason the shards' own transforms are sorted by two symbols, not to the end.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.llm.repeats import BYTE_CODES, Unit, as_bytes, byte_tokens, covered, cut_documents, gram_hashes, repeated_windows, runs_of
 
-ROUNDS = 4
+ROUNDS = 2
 SHARDS = 4
 
 
@@ -102,7 +102,7 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
     text as empty, and matches never cross documents.  Strings are judged on
     the input, so all copies go, the first one included.  A repeated row, or
     another text with the same id, is one more occurrence.  Rows without a doc_id are returned uncut.  ``length`` must
-    be a multiple of four.
+    be even.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` with the
     remaining bytes in ``kept``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -15,13 +16,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
-ASIDE = frozenset("aside button datalist dialog fieldset footer form head header iframe menu nav noscript object script select style "
+ASIDE = frozenset("aside button datalist dialog fieldset footer head header iframe menu nav noscript object script select style "
                   "svg template textarea".split())
-# Words in class, id or role that mark menus, notices, adverts and comments.
+# Words in class, id or role that mark menus, notices, adverts and comments, if the main text is not inside.
 ASIDE_NAMES = frozenset("ad ads adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
                         "consent cookie cookies disqus dropdown footer gdpr header login masthead menu modal nav navbar navigation "
                         "newsletter notice notices pager pagination popup promo promoted promotion recommended related remark replies "
                         "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Elements of just these names are often longer than the text they follow.
+REMARKS = frozenset("comment comments disqus related replies reply".split())
 # An open element ends where one of these starts inside it.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -36,6 +39,9 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, number, whether main text can't be inside
         self.names = [""]
+        # Elements that may stand beside the main text: those around them, and whether they do even if they are longer.
+        self.marked: dict[int, tuple[tuple[int, ...], bool]] = {}
+        self.mains: dict[int, tuple[int, ...]] = {}  # article and main elements, with those around them
         self.text: list[str] = []
         self.tags = 0
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
@@ -49,9 +55,9 @@ class Lines(HTMLParser):
         self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.findall("[a-z]+", v.lower())}
-        aside = tag in ASIDE or (bool(named & ASIDE_NAMES) and tag not in ("html", "body", *MAIN))
-        if tag not in INLINE or aside:
+        names = " ".join([v.lower() for k, v in attrs if k in ("class", "id", "role") and v])
+        marked = tag == "form" or (bool(names) and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.findall("[a-z]+", names)))
+        if tag not in INLINE or marked:
             self.end_line()
         if tag not in INLINE:
             while (at := max(i for i, (name, _, _) in enumerate(self.open) if name not in INLINE)) and self.ends(self.open[at][0], tag):
@@ -60,7 +66,14 @@ class Lines(HTMLParser):
             self.text.append(" ")
         self.tags += 1
         if tag not in VOID:
-            self.open.append((tag, len(self.names), aside or self.open[-1][2]))
+            number, beside = len(self.names), tag in ASIDE or self.open[-1][2]
+            if (marked or tag in MAIN) and not beside:
+                around = tuple(n for _, n, _ in self.open)
+                if tag in MAIN:
+                    self.mains[number] = around
+                if marked:
+                    self.marked[number] = around, not REMARKS.isdisjoint(names.split())
+            self.open.append((tag, number, beside))
             self.names.append(tag)
 
     @staticmethod
@@ -76,7 +89,7 @@ class Lines(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
         if tag in INLINE and any(name not in INLINE for name, _, _ in self.open[at + 1 :]):
             return  # an inline element does not close the blocks inside it
-        if tag not in INLINE or (at and self.open[at][2]):
+        if tag not in INLINE or self.open[at][1] in self.marked:
             self.end_line()
         if at:
             del self.open[at:]
@@ -84,6 +97,45 @@ class Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
+    def core(self) -> set[int]:
+        """Main elements, and the articles (in them, if there are any) that the fewest marked elements hold.
+
+        Articles inside others, or marked themselves inside marked elements, are comments and the like.
+        """
+        mains = {e for e in self.mains if self.names[e] == "main"}
+        depth = {e: sum(n in self.marked for n in around) for e, around in self.mains.items()
+                 if e not in mains and not any(self.names[n] == "article" for n in around) and (not mains or mains.intersection(around))}
+        return mains | {e for e, d in depth.items() if d == min(depth.values()) and not (d and e in self.marked)}
+
+    def main_lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+        """The lines outside elements that their names set beside the main text.
+
+        A name does not count on an element around an article or main element, as
+        in ``<div class="no-sidebar"><article>``, nor, where there is none, on one
+        that holds most of the text (all of it, if the name is just "comments").
+        """
+        marked = {e: of for e, of in self.marked.items() if e not in self.mains}
+        if not marked:
+            return self.lines
+        core = self.core()
+        holders = {n for e in core for n in self.mains[e]}
+        held: Counter[int] = Counter()
+        own: defaultdict[int, Counter[int]] = defaultdict(Counter)  # text by the innermost marked element and the core elements around it
+        for text, _, path in self.lines:
+            inside = [n for n in path if n in marked]
+            held.update(dict.fromkeys(inside, len(text)))
+            own[inside[-1] if inside else 0].update({n: len(text) for n in path if n in core or not n})
+        free, beside = own[0], set()
+        # From the outside in, and those that are less surely beside the main text first.
+        for e in sorted(marked, key=lambda e: (sum(n in marked for n in marked[e][0]), marked[e][1], e)):
+            around, remarks = marked[e]
+            scope = next((n for n in reversed(around) if n in core), 0)
+            if not beside.isdisjoint(around) or (e not in holders and (scope in holders or (free[scope] > 0 if remarks else held[e] <= free[scope]))):
+                beside.add(e)
+            else:
+                free.update(own[e])
+        return [line for line in self.lines if beside.isdisjoint(line[2])]
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>``, which HTML takes for a comment."""
         end = self.rawdata.find(">", i)
@@ -110,10 +162,11 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    if not parser.lines:
+    lines = parser.main_lines()
+    if not lines:
         return ""
-    sizes = np.array([len(t) for t, _, _ in parser.lines], float)
-    ratios = smooth(sizes / np.maximum(1, [n for _, n, _ in parser.lines]))
+    sizes = np.array([len(t) for t, _, _ in lines], float)
+    ratios = smooth(sizes / np.maximum(1, [n for _, n, _ in lines]))
     cut = ratios.mean()
     for _ in range(50):
         high = ratios >= cut
@@ -124,13 +177,13 @@ def main_text(html: str | None) -> str:
     chosen = np.flatnonzero(ratios >= cut)
     held: dict[int, float] = {}
     for i in chosen:
-        for element in parser.lines[i][2][:-1] or (0,):  # a line's own element is no region
+        for element in lines[i][2][:-1] or (0,):  # a line's own element is no region
             if parser.names[element] in REGIONS:
                 held[element] = held.get(element, 0.0) + sizes[i]
     region = max(e for e, size in held.items() if size >= 0.9 * held[0])
-    around = next(path[: path.index(region) + 1] for i in chosen if region in (path := parser.lines[i][2]))
+    around = next(path[: path.index(region) + 1] for i in chosen if region in (path := lines[i][2]))
     region = next((e for e in around if parser.names[e] in MAIN), region)
-    return " ".join([text for text, _, path in parser.lines if region in path])
+    return " ".join([text for text, _, path in lines if region in path])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -24,6 +24,18 @@ def test_main_text():
     assert main_text("<![if x]><p>a<![endif]></p></b></div>") == "a"
 
 
+def test_names_on_wrappers_of_the_main_text():
+    post = "<h1>Tea</h1><p>Words about <b>te</b>a that go on for quite a while here.</p>"
+    text = "Tea Words about tea that go on for quite a while here."
+    remarks = "<div class='comments'><p>" + "A reader has much to say. " * 20 + "</p></div>"
+    for name in ("content no-sidebar", "has-sidebar", "with-comments", "share-enabled"):
+        for inside in (f"<article>{post}</article>", f"<main>{post}</main>", post):
+            assert main_text(f"<p>Home</p><div class='{name}'>{inside}{remarks}</div>").removeprefix("Home ") == text
+        assert main_text(f"<main><div class='{name}'>{post}</div>{remarks}</main>") == text
+    assert main_text(f"<form><article>{post}</article><div class='ad'>{post * 3}</div></form>") == text
+    assert main_text(f"<article>{post}{remarks}</article><div class='sidebar'><article>{post}</article></div>") == text
+
+
 def test_extract_text_of_a_table(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0), (3, "v", "<p>long " + "word " * 50_000, 0)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,19 @@ REMARKS = frozenset("comment comments disqus related replies reply".split())
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 MAIN = ("article", "main")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = frozenset(("", "html", "body", "div", "section", "td", *MAIN))
 
 
+class Line(NamedTuple):
+    text: str
+    tags: int
+    linked: int  # characters in links
+    path: tuple[int, ...]  # the elements around it, from the outside in
+
+
 class Lines(HTMLParser):
-    """Turns a page into lines of text, each with its tag count and the elements around it."""
+    """Turns a page into lines of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -43,16 +53,17 @@ class Lines(HTMLParser):
         self.marked: dict[int, tuple[tuple[int, ...], bool]] = {}
         self.mains: dict[int, tuple[int, ...]] = {}  # article and main elements, with those around them
         self.text: list[str] = []
-        self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.tags = self.linked = 0
+        self.in_link = False
+        self.lines: list[Line] = []
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text and not self.open[-1][2]:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+            self.lines.append(Line(text, self.tags, self.linked, tuple(n for _, n, _ in self.open)))
         if text:
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = " ".join([v.lower() for k, v in attrs if k in ("class", "id", "role") and v])
@@ -65,6 +76,8 @@ class Lines(HTMLParser):
         if tag == "br":
             self.text.append(" ")
         self.tags += 1
+        if tag == "a":
+            self.in_link = True
         if tag not in VOID:
             number, beside = len(self.names), tag in ASIDE or self.open[-1][2]
             if (marked or tag in MAIN) and not beside:
@@ -86,6 +99,8 @@ class Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
         if tag in INLINE and any(name not in INLINE for name, _, _ in self.open[at + 1 :]):
             return  # an inline element does not close the blocks inside it
@@ -96,6 +111,8 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
+        if self.in_link:
+            self.linked += len(data.strip())
 
     def core(self) -> set[int]:
         """Main elements, and the articles (in them, if there are any) that the fewest marked elements hold.
@@ -107,7 +124,7 @@ class Lines(HTMLParser):
                  if e not in mains and not any(self.names[n] == "article" for n in around) and (not mains or mains.intersection(around))}
         return mains | {e for e, d in depth.items() if d == min(depth.values()) and not (d and e in self.marked)}
 
-    def main_lines(self) -> list[tuple[str, int, tuple[int, ...]]]:
+    def main_lines(self) -> list[Line]:
         """The lines outside elements that their names set beside the main text.
 
         A name does not count on an element around an article or main element, as
@@ -121,7 +138,7 @@ class Lines(HTMLParser):
         holders = {n for e in core for n in self.mains[e]}
         held: Counter[int] = Counter()
         own: defaultdict[int, Counter[int]] = defaultdict(Counter)  # text by the innermost marked element and the core elements around it
-        for text, _, path in self.lines:
+        for text, _, _, path in self.lines:
             inside = [n for n in path if n in marked]
             held.update(dict.fromkeys(inside, len(text)))
             own[inside[-1] if inside else 0].update({n: len(text) for n in path if n in core or not n})
@@ -134,7 +151,7 @@ class Lines(HTMLParser):
                 beside.add(e)
             else:
                 free.update(own[e])
-        return [line for line in self.lines if beside.isdisjoint(line[2])]
+        return [line for line in self.lines if beside.isdisjoint(line.path)]
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>``, which HTML takes for a comment."""
@@ -149,14 +166,35 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def region_around(lines: list[Line], chosen: list[int], names: list[str]) -> int:
+    """The smallest element around the chosen lines and the headings before them, and around what else belongs to them.
+
+    Text beside that element, such as a short closing section, belongs to it
+    unless most of it is links.
+    """
+    heads = [i for i in range(chosen[0]) if any(names[e] in HEADINGS for e in lines[i].path)]
+    titles = [i for i in heads if not lines[i].linked and any(names[e] == "h1" for e in lines[i].path)]
+    around = commonprefix([lines[i].path[:-1] or (0,) for i in [*chosen, *heads[-1:], *titles]])  # a line's own element is no region
+    regions = [e for e in around if names[e] in REGIONS]
+    text, linked = Counter(), Counter()
+    for line in lines:
+        inside = set(line.path).intersection(regions)
+        text.update(dict.fromkeys(inside, len(line.text)))
+        linked.update(dict.fromkeys(inside, line.linked))
+    while len(regions) > 1 and 2 * (linked[regions[-2]] - linked[regions[-1]]) <= text[regions[-2]] - text[regions[-1]]:
+        regions.pop()
+    return regions[-1]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text.
 
     Lines of high smoothed text-to-tag ratio form the content cluster: a
     threshold is moved to the middle between the means of both sides until it
-    stays.  The smallest element around nine tenths of the cluster's text, or the
-    article element around that, is the content region.  All its lines are
-    returned, short ones too, except those in elements beside the main text.
+    stays.  The article or main element around nine tenths of the cluster's text
+    is the content region; without one, it is the smallest element around all of
+    the cluster, its headings and the text that goes with them.  All its lines
+    are returned, short ones too, except those in elements beside the main text.
     """
     parser = Lines()
     parser.feed(html or "")
@@ -165,8 +203,8 @@ def main_text(html: str | None) -> str:
     lines = parser.main_lines()
     if not lines:
         return ""
-    sizes = np.array([len(t) for t, _, _ in lines], float)
-    ratios = smooth(sizes / np.maximum(1, [n for _, n, _ in lines]))
+    sizes = np.array([len(line.text) for line in lines], float)
+    ratios = smooth(sizes / np.maximum(1, [line.tags for line in lines]))
     cut = ratios.mean()
     for _ in range(50):
         high = ratios >= cut
@@ -177,13 +215,15 @@ def main_text(html: str | None) -> str:
     chosen = np.flatnonzero(ratios >= cut)
     held: dict[int, float] = {}
     for i in chosen:
-        for element in lines[i][2][:-1] or (0,):  # a line's own element is no region
+        for element in lines[i].path[:-1] or (0,):
             if parser.names[element] in REGIONS:
                 held[element] = held.get(element, 0.0) + sizes[i]
     region = max(e for e, size in held.items() if size >= 0.9 * held[0])
-    around = next(path[: path.index(region) + 1] for i in chosen if region in (path := lines[i][2]))
-    region = next((e for e in around if parser.names[e] in MAIN), region)
-    return " ".join([text for text, _, path in lines if region in path])
+    around = next(path[: path.index(region) + 1] for i in chosen if region in (path := lines[i].path))
+    region = next((e for e in around if parser.names[e] in MAIN), None)
+    if region is None:
+        region = region_around(lines, chosen.tolist(), parser.names)
+    return " ".join([line.text for line in lines if region in line.path])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

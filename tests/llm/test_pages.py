@@ -36,6 +36,18 @@ def test_names_on_wrappers_of_the_main_text():
     assert main_text(f"<article>{post}{remarks}</article><div class='sidebar'><article>{post}</article></div>") == text
 
 
+def test_text_around_the_longest_part():
+    body = "".join(f"<p>{n} paragraph of the body, which is much longer than all the rest of it.</p>" for n in ("First", "Second", "Third") * 5)
+    text = " ".join(re.findall("<p>(.*?)</p>", body))
+    menu = "<div><a href='/a'>Home</a> <a href='/b'>News</a> <a href='/c'>Everything else there is</a></div>"
+    for page, want in ((f"<div><h1>Title</h1><p>Lead</p><div>{body}</div></div>", f"Title Lead {text}"),
+                       (f"<div><section>{body}</section><section><p>The end.</p></section></div>", f"{text} The end."),
+                       (f"<div><div>{body}</div><div><p>The end.</p></div></div>", f"{text} The end."),
+                       (f"<div><h2>Title</h2>{menu}<div><h3>Part</h3></div><div>{body}</div></div>", None)):
+        got = main_text(f"<body>{menu}{page}{menu}</body>")
+        assert got == want if want else got.endswith(text) and "Part" in got
+
+
 def test_extract_text_of_a_table(spark):
     rows = [(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0), (3, "v", "<p>long " + "word " * 50_000, 0)]
     table = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

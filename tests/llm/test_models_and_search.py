@@ -2,6 +2,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pitlake.llm.decontaminate import benchmark_passages, without_benchmark
@@ -59,6 +60,19 @@ def test_nearest_vectors(spark, data_dir):
     assert np.mean(hits) / 20 >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.25, 0.5, 1.0])
+def test_nearest_vectors_of_unequal_length(spark, spread):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(2000, 64))
+    points *= np.exp(spread * rng.normal(size=2000))[:, None] / np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest(spark, table, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    best = {q: [i for i in np.argsort(-(points @ points[q])) if i != q][:20] for q in range(0, 2000, 20)}
+    assert np.mean([len(found[q].intersection(b)) for q, b in best.items()]) / 20 >= 0.9
+
+
 def test_odd_vectors_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.5, 0.5]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]),

@@ -114,22 +114,21 @@ def nearest(spark: SparkSession, vectors: DataFrame, asked: Column, k: int = 20,
     neighbours, all of them at 1.
 
     ``vectors`` needs ``vec_id, embedding``.  Vectors that are null, zero, not
-    finite or of another length than the pivots take no part, nor do rows without
-    an id.  Ties go to the smaller id.  Rows that repeat an id count once.
+    finite or of another dimension than most take no part, nor do rows without an
+    id.  Ties go to the smaller id.  Rows that repeat an id count once.
     Queries and vectors meet in blocks, so no task holds more than one of each.
     """
     good = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
     good = good.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(asked, F.lit(False)).alias("asked"))
     good = Workspace(spark, "vectors").write(good.dropDuplicates(["vec_id"]), "good")
     schema = "query_id long, rank int, vec_id long, score double"
-    chosen = [r[0] for r in good.orderBy(F.xxhash64("vec_id")).select("embedding").limit(pivots).collect()]
-    if not chosen:
+    width = good.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    if not width:
         return spark.createDataFrame([], schema)
-    width = len(chosen[0])
-    points = directions(np.array([c for c in chosen if len(c) == width]))
+    good = good.where(F.size("embedding") == width["width"])
+    points = directions(np.array([r[0] for r in good.orderBy(F.xxhash64("vec_id")).select("embedding").limit(pivots).collect()]))
     length = min(length, len(points))
     line = cosine_line(points, length)
-    good = good.where(F.size("embedding") == width)
     n, n_asked = good.agg(F.count("*"), F.count(F.when(F.col("asked"), 1))).first()
     rows, columns = math.ceil(max(n_asked, 1) / QUERY_BLOCK), math.ceil(n / VECTOR_BLOCK)
     block = lambda count: F.pmod(F.xxhash64(F.lit(3), "vec_id"), F.lit(count)).cast("int")

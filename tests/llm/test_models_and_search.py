@@ -81,3 +81,10 @@ def test_odd_vectors_and_ties(spark):
     got = sorted(map(tuple, nearest(spark, table, F.col("vec_id") % 20 == 0).collect()))
     assert got == [(0, 1, 1, 0.5), (0, 2, 2, 0.5), (0, 3, 9, 0.5)]
     assert nearest(spark, table.limit(0), F.lit(True)).count() == 0
+
+
+def test_vectors_of_odd_dimension(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(1, 5)]
+    for stray in (100, 104):
+        table = spark.createDataFrame([*rows, (stray, [1.0, 2.0, 3.0])], "vec_id long, embedding array<float>")
+        assert [r.vec_id for r in nearest(spark, table, F.col("vec_id") == 1).orderBy("rank").collect()] == [4, 3, 2]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitlake.session import Workspace
 
 SHINGLE = 5
+# Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 # Shingle tables of the benchmark up to this many rows (some 50 MB) are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -20,15 +22,18 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case runs of letters, marks and digits, so that punctuation added to a copy does not hide it."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    """Lower-case runs of letters, marks and digits, so that punctuation added to a copy does not hide it.
+
+    In scripts without spaces every character counts as a word.
+    """
+    return F.filter(F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
 
-def shingles(words: Column) -> Column:
-    """64-bit hash of every five words in a row; none for fewer words."""
-    return let(words, lambda w: F.when(F.size(w) >= SHINGLE, F.transform(
-        F.sequence(F.lit(0), F.size(w) - SHINGLE),
-        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE))))).otherwise(F.array().cast("array<long>")))
+def shingles(words: Column, length: int = SHINGLE) -> Column:
+    """64-bit hash of every five (or ``length``) words in a row; none for fewer words."""
+    return let(words, lambda w: F.when(F.size(w) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(w) - length),
+        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(length))))).otherwise(F.array().cast("array<long>")))
 
 
 def simhash(hashes: Column) -> Column:
@@ -58,6 +63,26 @@ def within(found: Column, start: Column, n_words: Column) -> Column:
     return F.struct(inside.alias("start"), n_words.alias("n_words"), F.slice(found, inside + 1, n_words - (SHINGLE - 1)).alias("shingles"))
 
 
+def short_passages(ws: Workspace, docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Exact copies of items of fewer than five words, each taken as one shingle; nothing if there are no such items."""
+    words = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words"))
+    items = words.where(F.size("words").between(1, SHINGLE - 1)).select(
+        "item_id", F.size("words").alias("n_words"),
+        F.coalesce(*(F.when(F.size("words") == n, F.get(shingles(F.col("words"), n), F.lit(0))) for n in range(1, SHINGLE))).alias("shingle"))
+    items = ws.write(items.distinct(), "short_items")
+    lengths = sorted(r[0] for r in items.select("n_words").distinct().collect())
+    if not lengths:
+        return None
+    runs = let(words_of(F.col("text")), lambda w: F.array(*(
+        F.struct(F.lit(n).alias("n_words"), shingles(w, n).alias("found")) for n in lengths)))
+    return (
+        docs.where("doc_id is not null").select("doc_id", F.explode(runs).alias("run"))
+        .select("doc_id", "run.n_words", F.posexplode("run.found").alias("start", "shingle"))
+        .join(F.broadcast(items) if items.count() <= BROADCAST_ROWS else items, ["n_words", "shingle"])
+        .select("doc_id", "item_id", "start", "n_words", F.lit(1.0).alias("similarity"))
+    )
+
+
 def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8,
                        radius: int = 20) -> DataFrame:
     """Passages of documents that match a benchmark item: ``doc_id, item_id, start, n_words, similarity``.
@@ -73,9 +98,11 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     ``radius`` bits, and the exact similarity decides.  At the threshold two
     fingerprints differ in 10 bits on average, and hardly ever in over 20.
 
+    An item of fewer than five words matches exact copies of all its words.
+
     ``docs`` needs ``doc_id, text`` and ``benchmark`` ``item_id, text``.  Null
-    texts, ids and items of fewer than five words match nothing; repeated rows
-    are reported once.
+    texts and ids and items without words match nothing; repeated rows are
+    reported once.
     """
     ws = Workspace(spark, "benchmark")
     items = benchmark.where("item_id is not null").select("item_id", shingles(words_of(F.col("text"))).alias("item_shingles"))
@@ -110,8 +137,10 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFram
         .select("n_words", "shingles", "item_id", similarity(F.col("shingles"), F.col("item_shingles")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    found = windows.join(pairs, ["n_words", "shingles"]).select("doc_id", "item_id", "start", "n_words", "similarity")
+    short = short_passages(ws, docs, benchmark)
     return (
-        windows.join(pairs, ["n_words", "shingles"])
+        (found if short is None else found.unionByName(short))
         .groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.n_words", "best.similarity")
     )

@@ -45,6 +45,14 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(spark, table.limit(0), bench).count() == benchmark_passages(spark, table, bench.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    items = [(1, "Name the capital!"), (2, "水の沸点は何度ですか。"), (3, "..."), (4, "why"), (5, "你好")]
+    docs = [(1, "Now name the Capital of it, name the capital"), (2, "問題:水の沸点は何度ですか?答え"), (3, "name a capital"), (4, "他说你好吗"), (5, "Why")]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = benchmark_passages(spark, table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, 3, 1.0), (2, 2, 2, 10, 1.0), (4, 5, 2, 2, 1.0), (5, 4, 0, 1, 1.0)]
+
+
 def test_nearest_vectors(spark, data_dir):
     table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
     rows = {r.vec_id: np.array(r.embedding, float) for r in table.collect()}

@@ -1,11 +1,14 @@
 """The operators of this package over whole tables of a data folder, with production settings.
 
 Each function takes ``(spark, root)``, where ``root`` holds the Parquet tables
-``documents``, ``pages``, ``embeddings`` and ``benchmark``.
+``documents``, ``pages``, ``embeddings`` and ``benchmark``.  Tokenizer files come
+from a folder that the environment variable ``TOKENIZER_DIR`` names by default.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from pitlake.llm.line_dedup import remove_repeated_lines
 from pitlake.llm.mixing import mix_sources
 from pitlake.llm.near_dups import near_duplicates
 from pitlake.llm.neighbours import nearest
+from pitlake.llm.pieces import decode_texts, encode_texts
 from pitlake.llm.substring_dedup import remove_earlier_passages
 from pitlake.llm.suffix_dedup import remove_repeated_strings
 from pitlake.llm.url_filter import judge_urls
@@ -77,3 +81,17 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Size, cuts and digest of every document without 50-word passages of earlier documents."""
     return remove_earlier_passages(spark, read(spark, root, "documents")).drop("kept")
+
+
+def tokenizer(name: str, folder: str | None = None) -> str:
+    """Path of a tokenizer file."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text that they decode to."""
+    model = tokenizer("piece_bpe_32k.model", folder)
+    tokens = decode_texts(spark, encode_texts(spark, read(spark, root, "documents"), model), model)
+    return tokens.select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

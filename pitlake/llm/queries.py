@@ -16,6 +16,7 @@ from pitlake.llm.decontaminate import benchmark_passages
 from pitlake.llm.html_text import extract_text
 from pitlake.llm.language import languages_of
 from pitlake.llm.line_dedup import remove_repeated_lines
+from pitlake.llm.manifest import dataset_proofs, digest_of, fold
 from pitlake.llm.mixing import mix_sources
 from pitlake.llm.near_dups import near_duplicates
 from pitlake.llm.neighbours import nearest
@@ -95,3 +96,23 @@ def token_digests(spark: SparkSession, root: str, folder: str | None = None) ->
     return tokens.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, proof and roots of every document in a Merkle manifest, and whether a fifth of them, altered, still pass.
+
+    The altered texts have their capitals A-Z lower-cased; only a text without
+    capitals should pass after that.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = read(spark, root, "documents").select(
+        F.col("source").alias("tree"), "doc_id", digest_of(*fields, F.col("text")).alias("digest"),
+        F.when(altered, digest_of(*fields, small)).alias("altered"))
+    found = dataset_proofs(spark, leaves, ["doc_id", "digest"])
+    found = found.withColumn("folded_root", fold(F.coalesce("altered", "digest"), F.col("steps")))
+    others = F.array_join(F.transform("steps", lambda s: F.concat(s["before"], s["after"])), "")
+    return found.select(
+        "doc_id", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
+        F.sha2(others, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

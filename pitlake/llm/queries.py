@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.llm.alignment import align_texts, count_links
 from pitlake.llm.decontaminate import benchmark_passages
 from pitlake.llm.html_text import extract_text
 from pitlake.llm.language import languages_of
@@ -116,3 +117,11 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
         F.sha2(others, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are in all of them."""
+    aligned = align_texts(spark, read(spark, root, "documents"), tokenizer("byte_bpe_50k.json", folder), tokenizer("piece_bpe_32k.model", folder))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = count_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

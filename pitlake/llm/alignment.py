@@ -49,6 +49,7 @@ class ByteTokens:
         for token, i in vocabulary.items():
             self.bytes[i] = token.encode() if i in special else bytes(map(byte.__getitem__, token))
         ranks = {b: i for i, b in enumerate(self.bytes) if b and i not in special}
+        self.sizes = np.array([len(b) for b in self.bytes])
         self.fast = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
@@ -65,90 +66,90 @@ class PieceTokens:
         name = self.reader.id_to_piece
         self.bytes = [bytes([int(name(i)[1:-1], 16)]) if self.reader.is_byte(i) else name(i).replace("▁", " ").encode()
                       for i in range(len(self.reader))]
+        self.sizes = np.array([len(b) for b in self.bytes])
 
     def encode(self, text: str) -> list[int]:
         return self.reader.encode(text, num_threads=1)
 
 
-def walk(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """Groups of two arrays of ends: (first of a, after its last, first of b, after its last).
+def irregular(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Groups that are not one token of each: (first of a, after its last, first of b, after its last).
 
-    Both arrays rise to the same last value.  A stretch of groups with one token
-    of each comes as one: then both ranges have the same length.
+    ``a`` and ``b`` are the tokens' ends and rise to the same last value.
     """
     i = j = 0
-    while i < len(a):
-        n, step = 0, 1
-        while a[i + n : i + n + step] == b[j + n : j + n + step] and i + n + step <= len(a):
-            n += step
-            step *= 2
+    while True:
+        step = 1
+        while a[i : i + step] == b[j : j + step] and i + step <= len(a):
+            i, j, step = i + step, j + step, step * 2
         while step > 1:
             step //= 2
-            if i + n + step <= len(a) and a[i + n : i + n + step] == b[j + n : j + n + step]:
-                n += step
-        if n:
-            yield i, i + n, j, j + n
-            i, j = i + n, j + n
-        if i < len(a):
-            p, q = i, j
-            while a[p] != b[q]:
-                if a[p] < b[q]:
-                    p += 1
-                else:
-                    q += 1
-            yield i, p + 1, j, q + 1
-            i, j = p + 1, q + 1
-
-
-def align(text: str, ours: ByteTokens, theirs: PieceTokens, names: tuple[list[str], list[str]]) -> tuple | None:
+            if i + step <= len(a) and a[i : i + step] == b[j : j + step]:
+                i, j = i + step, j + step
+        if i == len(a):
+            return
+        p, q = i, j
+        while a[p] != b[q]:
+            if a[p] < b[q]:
+                p += 1
+            else:
+                q += 1
+        yield i, p + 1, j, q + 1
+        i, j = p + 1, q + 1
+
+
+def written(a: np.ndarray, b: np.ndarray, first: tuple[np.ndarray, np.ndarray], signs: list[str]) -> str:
+    """Groups as ``;a1,a2|b1``, given which tokens are the first of their side of a group."""
+    starts = [np.flatnonzero(f) for f in first]
+    group = [np.cumsum(f, dtype=np.int64) - 1 for f in first]
+    # A token of A stands after all tokens of B in earlier groups, one of B after all of A up to its own group.
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + starts[1][group[0]]] = a * 4 + first[0]
+    order[np.arange(len(b)) + np.append(starts[0][1:], len(a))[group[1]]] = b * 4 + 2 + first[1]
+    return "".join(map(signs.__getitem__, order.tolist()))
+
+
+def align(text: str, ours: ByteTokens, theirs: PieceTokens, signs: list[str]) -> tuple | None:
     """(tokens of each, groups, their text, linked id pairs, times) of one text.
 
     None if the text is empty or the tokens' bytes are not those of the text after a space.
     """
     if not text:
         return None
-    sizes, groups, written, found = [0, 0], 0, [], []
-    start = 0
+    sizes, groups, parts, found, start = [0, 0], 0, [], [], 0
     while start < len(text):
         cut = SEAM.search(text, start + SLICE)
         part = text[start : cut.start() if cut else len(text)]
         start += len(part) + 1  # each tokenizer puts the space at the seam before the next word
-        a, b, data = ours.encode(" " + part), theirs.encode(part), (" " + part).encode()
-        if b"".join(map(ours.bytes.__getitem__, a)) != data or b"".join(map(theirs.bytes.__getitem__, b)) != data:
+        ids, data = (ours.encode(" " + part), theirs.encode(part)), (" " + part).encode()
+        if any(b"".join(map(t.bytes.__getitem__, i)) != data for t, i in zip((ours, theirs), ids)):
             return None
-        ends = [np.cumsum([len(t.bytes[i]) for i in ids]).tolist() for t, ids in ((ours, a), (theirs, b))]
-        linked = [], []
-        for i, i2, j, j2 in walk(*ends):
-            if i2 - i == j2 - j and ends[0][i] == ends[1][j]:
-                groups += i2 - i
-                linked[0].extend(a[i:i2])
-                linked[1].extend(b[j:j2])
-                written.extend([names[0][x] + names[1][y] for x, y in zip(a[i:i2], b[j:j2])])
-                continue
-            groups += 1
-            written.append(f";{','.join(map(str, a[i:i2]))}|{','.join(map(str, b[j:j2]))}")
-            while True:
-                linked[0].append(a[i])
-                linked[1].append(b[j])
-                one, other = ends[0][i], ends[1][j]
-                if one == other:
-                    break
-                i, j = i + (one < other), j + (other < one)
-        sizes[0] += len(a)
-        sizes[1] += len(b)
-        found.append(np.unique(np.array(linked[0], np.int64) << 32 | np.array(linked[1], np.int64), return_counts=True))
+        a, b = (np.array(i, np.int64) for i in ids)
+        ends = np.cumsum(ours.sizes[a]), np.cumsum(theirs.sizes[b])
+        first = np.ones(len(a), np.int64), np.ones(len(b), np.int64)
+        for i, i2, j, j2 in irregular(ends[0].tolist(), ends[1].tolist()):
+            first[0][i + 1 : i2] = 0
+            first[1][j + 1 : j2] = 0
+        sizes = [sizes[0] + len(a), sizes[1] + len(b)]
+        groups += int(first[0].sum())
+        parts.append(written(a, b, first, signs))
+        # Between two neighbouring ends of either side lies the overlap of one token of each.
+        either = np.union1d(*ends)
+        linked = a[np.searchsorted(ends[0], either)] << 32 | b[np.searchsorted(ends[1], either)]
+        found.append(np.unique(linked, return_counts=True))
     pairs, times = (np.concatenate(c) for c in zip(*found))
     if len(found) > 1:
         pairs, at = np.unique(pairs, return_inverse=True)
         times = np.bincount(at, times).astype(np.int64)
-    return *sizes, groups, "".join(written)[1:], pairs, times
+    return *sizes, groups, "".join(parts)[1:], pairs, times
 
 
 @cache
 def load(content: str, proto: bytes) -> tuple:
-    """Both tokenizers, and how their ids are written, built once in each Python worker."""
+    """Both tokenizers, and how their ids are written in a group, built once in each Python worker."""
     ours, theirs = ByteTokens(content), PieceTokens(proto)
-    return ours, theirs, ([f";{i}|" for i in range(len(ours.bytes))], [str(i) for i in range(len(theirs.bytes))])
+    ids = range(max(len(ours.bytes), len(theirs.bytes)))
+    return ours, theirs, [f"{sign}{i}" for i in ids for sign in (",", ";", ",", "|")]
 
 
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
@@ -172,11 +173,11 @@ def align_texts(spark: SparkSession, docs: DataFrame, bytes_file: str, pieces_fi
         files = spark.sparkContext.broadcast((a.read(), b.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ours, theirs, names = load(*files.value)
+        loaded = load(*files.value)
         rows, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                found = align(text.as_py() or "", ours, theirs, names) or NONE
+                found = align(text.as_py() or "", *loaded) or NONE
                 rows.append((doc_id, *found))
                 size += found[0]
                 if size > 1_000_000:

@@ -76,7 +76,8 @@ def test_equals_plain_comparison(spark, monkeypatch, slice_size):
 
 def test_stretches():
     a, b = [1, 2, 3, 5, 8, 9, 10, 11, 12, 14], [1, 2, 3, 4, 6, 8, 9, 10, 11, 12, 13, 14]
-    assert list(alignment.walk(a, b)) == [(0, 3, 0, 3), (3, 5, 3, 6), (5, 9, 6, 10), (9, 10, 10, 12)]
+    assert list(alignment.irregular(a, b)) == [(3, 5, 3, 6), (9, 10, 10, 12)]
+    assert list(alignment.irregular(a, a)) == []
 
 
 def test_empty_table(spark):

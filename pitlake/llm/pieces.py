@@ -26,22 +26,26 @@ SPACE = "▁"
 # Characters and ids handled at once.
 SLICE = 1 << 20
 # Results remembered in a worker; runs of more characters than the second number are not.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 300_000, 40
 
 codecs.register_error("pitlake-each-byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
 class Memory(dict):
-    """Results of a function by argument, all forgotten when there are too many."""
+    """Results of a function by argument; of many, those asked for lately.
+
+    When it is full, all results step back, and each returns when it is asked for.
+    """
 
     def __init__(self, compute: Callable, fit: Callable = lambda key: True):
         super().__init__()
-        self.compute, self.fit = compute, fit
+        self.compute, self.fit, self.before = compute, fit, {}
 
     def __missing__(self, key):
-        found = self.compute(key)
+        found = self.before[key] if key in self.before else self.compute(key)
         if self.fit(key):
             if len(self) >= REMEMBERED:
+                self.before = dict(self)
                 self.clear()
             self[key] = found
         return found
@@ -78,9 +82,13 @@ class PieceModel:
         for i in special:
             self.bytes[i] = " ⁇ ".encode() if reader.is_unknown(i) else b""
         self.silent = np.array([reader.is_control(i) for i in ids], np.intp)
-        # No piece goes on from other characters to a space or over a character that stands in no longer piece.
-        own = "".join(map(re.escape, sorted(joined - {SPACE})))
-        self.runs = re.compile(f"{SPACE}*[{own}]+|{SPACE}+|[^{SPACE}{own}]+")
+        # No merge joins a character to a space after it, or crosses a character that stands in no longer piece.
+        # Where no piece holds both letters and other marks, none crosses from one to the other either.
+        kinds = [{c for c in joined - {SPACE} if c.isalpha()}, {c for c in joined - {SPACE} if not c.isalpha()}]
+        if any(not kinds[0].isdisjoint(name) and not kinds[1].isdisjoint(name) for name in self.ids):
+            kinds = [joined - {SPACE}]
+        own = ["".join(map(re.escape, sorted(k))) for k in kinds if k]
+        self.runs = re.compile("|".join([*(f"{SPACE}*[{k}]+" for k in own), f"{SPACE}+", f"[^{SPACE}{''.join(own)}]+"]))
         self.joined = joined
         self.reach = max(map(len, self.ids))
         self.sizes = [len(name) for name in self.names]
@@ -90,6 +98,7 @@ class PieceModel:
         self.matcher.make_automaton()
         self.edges, self.shorter = Memory(self._edges), Memory(self._shorter)
         self.fits = Memory(self._fits)
+        self.word_ids = Memory(lambda word: self._encode_part(SPACE + word), lambda word: len(word) <= REMEMBERED_LENGTH)
         self.run_ids = Memory(self._encode_any, lambda run: len(run) <= REMEMBERED_LENGTH)
 
     def _edges(self, i: int) -> tuple[list[str], list[str]] | None:
@@ -169,6 +178,9 @@ class PieceModel:
             return self._encode_run(run)
         return b"".join([self.packed[self.ids[c]] if c in self.ids else b"".join([self.fallback[b] for b in c.encode()]) for c in run])
 
+    def _encode_part(self, part: str) -> bytes:
+        return b"".join(map(self.run_ids.__getitem__, self.runs.findall(part)))
+
     def encode(self, text: str) -> Iterator[bytes]:
         """Ids of a text, without begin and end, in parts."""
         text, start = self.normalize(text), 0
@@ -176,8 +188,11 @@ class PieceModel:
         while start < len(text):
             cut = seam.search(text, start + SLICE)
             stop = cut.start() if cut else len(text)
-            yield b"".join(map(self.run_ids.__getitem__, self.runs.findall(text, start, stop)))
-            start = stop
+            part, start = text[start:stop], stop
+            if part[0] != SPACE or SPACE * 2 in part:
+                yield self._encode_part(part)
+            else:
+                yield b"".join(map(self.word_ids.__getitem__, part[1:].split(SPACE)))
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; begin and end leave nothing, nor does the space before the first word."""

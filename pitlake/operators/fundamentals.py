@@ -413,3 +413,36 @@ def facts_as_known(fund: DataFrame, as_of) -> DataFrame:
         .agg(F.max(F.struct("filed_date", "adsh", "value")).alias("b"))
         .select("cik", "tag", "qtrs", "fact_date", F.col("b.value").alias("value"), "b.adsh", "b.filed_date")
     )
+
+
+FACT = ["cik", "tag", "qtrs", "fact_date"]
+
+
+def fact_versions(fund: DataFrame) -> DataFrame:
+    """Every statement of a fact with the days on which it was the known one.
+
+    One row per fact and day on which it was filed, of several filings that day
+    the one with the greatest (adsh, value).  A version is known from its filing
+    date up to, but not on, the fact's next one; ``known_to`` is null for the newest.
+    """
+    stated = fund.where(F.col("filed_date").isNotNull() & F.col("fact_date").isNotNull())
+    stated = stated.groupBy(*FACT, F.col("filed_date").alias("known_from")).agg(F.max(F.struct("adsh", "value")).alias("b"))
+    following = F.lead("known_from").over(Window.partitionBy(*FACT).orderBy("known_from"))
+    return stated.select(*FACT, "known_from", following.alias("known_to"), "b.value", "b.adsh")
+
+
+def facts_on(versions: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every fact as known on each ``as_of_date`` of a table of dates, in one pass over its versions.
+
+    The distinct dates, one a day at most, go along with the plan; each version
+    picks those it was known on.  Versions replaced before the first date are not
+    read if they come from the store.  Adds ``as_of_date``; null dates give no rows.
+    """
+    days = sorted({r["as_of_date"] for r in dates.select("as_of_date").distinct().collect()} - {None})
+    if not days:
+        return versions.limit(0).select(F.lit(None).cast("date").alias("as_of_date"), *FACT, "value", "adsh", F.col("known_from").alias("filed_date"))
+    if "until_year" in versions.columns:
+        versions = versions.where(F.col("until_year") >= days[0].year)
+    start, end = F.col("known_from"), F.col("known_to")
+    known = F.filter(F.lit(days).cast("array<date>"), lambda day: (day >= start) & (end.isNull() | (day < end)))
+    return versions.select(F.explode(known).alias("as_of_date"), *FACT, "value", "adsh", start.alias("filed_date"))

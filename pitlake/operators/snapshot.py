@@ -42,7 +42,8 @@ class StoreTables:
     registry entries; fundamentals: stored as-filed fundamentals; splits:
     split events (only needed for strict adjustment); history: filing states
     if they are stored; sessions: every stored ``date``, if prices hold the
-    requested tickers only.  ``dated`` says that prices lie in one folder for
+    requested tickers only; last_dates: each ticker's last stored date, if it is
+    kept.  ``dated`` says that prices lie in one folder for
     each date, so that lookups gain by reading recent dates first.
     """
 
@@ -53,6 +54,7 @@ class StoreTables:
     splits: DataFrame | None = None
     history: DataFrame | None = None
     sessions: DataFrame | None = None
+    last_dates: DataFrame | None = None
     dated: bool = False
 
     def fundamentals_history(self) -> DataFrame:
@@ -67,7 +69,7 @@ def open_tables(spark, store_root: str) -> StoreTables:
     Prices are read through their date partitions, so date filters of the
     lookups prune folders; one row per (ticker, date) across batches.
     """
-    from pitlake.store.writers import current_prices, read_fundamentals, read_membership, table_path
+    from pitlake.store.writers import current_prices, price_ranges, read_fundamentals, read_membership, table_path
 
     return StoreTables(
         prices=current_prices(spark, store_root),
@@ -75,6 +77,7 @@ def open_tables(spark, store_root: str) -> StoreTables:
         cik_map=spark.read.parquet(table_path(store_root, "cik_map")),
         fundamentals=read_fundamentals(spark, store_root),
         splits=spark.read.parquet(table_path(store_root, "splits")),
+        last_dates=price_ranges(spark, store_root).select("ticker", "last_date"),
         dated=True,
     )
 
@@ -166,7 +169,8 @@ def key_fundamentals(keys: DataFrame, tables: StoreTables) -> DataFrame:
 def snapshot_keys(keys: DataFrame, tables: StoreTables) -> DataFrame:
     """The 38-field snapshot, with its ``bar_date``, for each distinct (ticker, as_of_date) key."""
     if tables.dated:
-        price = price_as_of(keys, tables.prices).join(last_trading_dates(tables.prices), "ticker", "left")
+        last = last_trading_dates(tables.prices) if tables.last_dates is None else tables.last_dates
+        price = price_as_of(keys, tables.prices).join(last, "ticker", "left")
     else:
         price = price_and_last_date(keys, tables.prices)
     spell = membership_spell(keys, tables.spells)

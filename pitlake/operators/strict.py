@@ -12,11 +12,11 @@ as-of join, as in the default snapshot.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.asof import asof_backward
+from pitlake.operators.fundamentals import fact_versions
 from pitlake.schemas import BALANCE_FIELDS, DEBT_ALT_TAG, DEBT_TAG, FLOW_TAGS, REVENUE_ALT_TAG, REVENUE_TAG, TTM_FIELDS
 
 # Day spans that make a quarterly fact the same quarter a year earlier, and
@@ -56,67 +56,44 @@ def strict_balance_states(fund: DataFrame) -> DataFrame:
     )
 
 
-STRICT_TTM_SCHEMA = "cik bigint, tag string, state_date date, ttm double, usable boolean"
-
-
-def _strict_value(known: dict) -> float | None:
-    """TTM from the non-null known facts {(qtrs, fact_date): value} of one tag."""
-    annual = sorted(d for (q, d) in known if q == 4)
-    quarters = sorted(d for (q, d) in known if q == 1)
-    if annual:
-        a = annual[-1]
-        later = [d for d in quarters if d > a]
-        if not later:
-            return known[(4, a)]
-        year_ago = []
-        for q in later:
-            lo = q - pd.Timedelta(days=YEAR_AGO_DAYS[1])
-            hi = q - pd.Timedelta(days=YEAR_AGO_DAYS[0])
-            cands = [d for d in quarters if lo <= d <= hi]
-            if not cands:
-                year_ago = None
-                break
-            year_ago.append(max(cands))
-        if year_ago is not None:
-            return known[(4, a)] + sum(known[(1, d)] for d in later) - sum(known[(1, d)] for d in year_ago)
-    if len(quarters) >= TTM_QUARTERS:
-        last = quarters[-TTM_QUARTERS:]
-        steps = [(b - a).days for a, b in zip(last, last[1:])]
-        if all(NEXT_QUARTER_DAYS[0] <= s <= NEXT_QUARTER_DAYS[1] for s in steps):
-            return sum(known[(1, d)] for d in last)
-    return None
-
-
-def _strict_ttm_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one (cik, tag) history in filing order; emit the TTM after each filing day."""
-    pdf = pdf.sort_values(["filed_date", "adsh", "value"], na_position="first")
-    pdf["fact_date"] = pd.to_datetime(pdf["fact_date"])
-    best: dict = {}
-    out = []
-    cik, tag = pdf["cik"].iloc[0], pdf["tag"].iloc[0]
-    for day, g in pdf.groupby("filed_date", sort=True):
-        for r in g.itertuples(index=False):
-            best[(int(r.qtrs), r.fact_date)] = r.value
-        known = {k: v for k, v in best.items() if v is not None and not pd.isna(v)}
-        if known:
-            out.append((cik, tag, day, _strict_value(known), True))
-        elif out:
-            out.append((cik, tag, day, None, False))
-    return pd.DataFrame(out, columns=["cik", "tag", "state_date", "ttm", "usable"])
+def _strict_value(known: Column) -> Column:
+    """TTM from the known facts of one tag, an array of (fact_date, qtrs, value) in any order."""
+    def days_between(a: Column, b: Column, bounds: tuple[int, int]) -> Column:
+        return F.datediff(b["fact_date"], a["fact_date"]).between(*bounds)
+
+    def total(facts: Column) -> Column:
+        return F.aggregate(facts, F.lit(0.0), lambda s, f: s + f["value"])
+
+    annual = F.array_max(F.filter(known, lambda f: f["qtrs"] == 4))
+    quarters = F.array_sort(F.filter(known, lambda f: f["qtrs"] == 1))
+    later = F.filter(quarters, lambda q: q["fact_date"] > annual["fact_date"])
+    year_ago = F.transform(later, lambda q: F.array_max(F.filter(quarters, lambda p: days_between(p, q, YEAR_AGO_DAYS))))
+    last = F.slice(quarters, -TTM_QUARTERS, TTM_QUARTERS)
+    in_a_row = F.lit(True)
+    for k in range(TTM_QUARTERS - 1):
+        in_a_row = in_a_row & days_between(last[k], last[k + 1], NEXT_QUARTER_DAYS)
+    return (
+        F.when(annual.isNotNull() & ~F.exists(year_ago, lambda p: p.isNull()), annual["value"] + total(later) - total(year_ago))
+        .when((F.size(quarters) >= TTM_QUARTERS) & in_a_row, total(last))
+    )
 
 
 def strict_ttm_states(fund: DataFrame) -> DataFrame:
-    """Per (cik, tag, filing day): the strict TTM of the facts known after that day.
+    """Per (cik, tag, filing day): the strict ``ttm`` of the facts known after that day.
 
-    Each (cik, tag) history is one group: it holds a single tag of a single
-    company, so its size is bounded by that company's filings.  Rows with
-    ``usable`` false mark days after which the tag has no non-null fact.
+    The versions of a tag's facts are gathered for each company, which its filings
+    bound, and every filing day picks those in force.  ``usable`` is false on days
+    after which the tag has no fact with a value.
     """
-    f = fund.where(
-        F.col("tag").isin(list(FLOW_TAGS)) & F.col("qtrs").isin(1, 4)
-        & F.col("fact_date").isNotNull() & F.col("filed_date").isNotNull() & F.col("cik").isNotNull()
-    ).select("cik", "tag", "qtrs", "fact_date", "filed_date", "adsh", "value")
-    return f.groupBy("cik", "tag").applyInPandas(_strict_ttm_group, STRICT_TTM_SCHEMA)
+    f = fund.where(F.col("tag").isin(list(FLOW_TAGS)) & F.col("qtrs").isin(1, 4) & F.col("cik").isNotNull())
+    facts = F.collect_list(F.struct("fact_date", "qtrs", "value", "known_from", "known_to")).alias("facts")
+    days = fact_versions(f).groupBy("cik", "tag").agg(facts, F.collect_set("known_from").alias("days"))
+    days = days.select("cik", "tag", "facts", F.explode("days").alias("state_date"))
+    day = F.col("state_date")
+    known = F.filter("facts", lambda v: (v["known_from"] <= day) & (v["known_to"].isNull() | (day < v["known_to"]))
+                     & v["value"].isNotNull() & ~F.isnan(v["value"]))
+    return days.withColumn("known", known).select(
+        "cik", "tag", "state_date", _strict_value(F.col("known")).alias("ttm"), (F.size("known") > 0).alias("usable"))
 
 
 def strict_ttm_for_keys(keys: DataFrame, fund: DataFrame, states: DataFrame | None = None) -> DataFrame:

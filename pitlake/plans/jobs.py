@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.functions.dates import month_ends
 from pitlake.jobs import store_jobs as sj
+from pitlake.operators import fundamentals as fu
 from pitlake.operators.membership import membership_timeline
 from pitlake.plans.landed import Landed
 from pitlake.session import scratch_folder
@@ -83,6 +85,18 @@ def write_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     return wr.write_fundamentals(spark, Landed(spark, root).fundamentals(), _store(spark))
 
 
+def fact_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Store every company fact with the days on which each version was the known one."""
+    versions = fu.fact_versions(Landed(spark, root).fundamentals())
+    return wr.write_fact_versions(spark, versions, _store(spark)).drop("until_year")
+
+
+def facts_at_month_ends(spark: SparkSession, root: str, start: str = "2010-01-31", end: str = "2025-12-31") -> DataFrame:
+    """What was known of every company fact on every month end, from the stored versions in one run."""
+    versions = wr.write_fact_versions(spark, fu.fact_versions(Landed(spark, root).fundamentals()), _store(spark))
+    return fu.facts_on(versions, spark.createDataFrame([(d,) for d in month_ends(start, end)], "as_of_date date"))
+
+
 def write_membership(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored timeline with the newest page's and read it back."""
     return wr.write_membership(spark, Landed(spark, root).spells(), _store(spark))

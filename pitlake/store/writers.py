@@ -106,9 +106,35 @@ def write_prices(spark: SparkSession, df: DataFrame, root: str, batch: str) -> D
     path = table_path(root, "prices")
     schema = T.StructType(PRICE_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     replace_partition(spark, ok.repartition("date"), path, schema, {"batch": batch}, ["date"])
+    _write_ranges(spark, root, batch)
     return read_prices(spark, root)
 
 
+def _write_ranges(spark: SparkSession, root: str, batch: str) -> None:
+    """Keep the first and last date of every ticker in the batch just written.
+
+    Only the batch's tickers are read; dates come from folder names.  If a write
+    stops before this step, running it again mends the ranges.
+    """
+    rows = read_prices(spark, root).where(F.col("batch") == batch)
+    ranges = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    (ranges.withColumn("batch", F.lit(batch)).coalesce(8).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path(root, "price_ranges")))
+    spark.catalog.refreshByPath(table_path(root, "price_ranges"))
+
+
+def price_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """First and last stored date of every ticker, merged from one small part for each batch.
+
+    Only a store written before the parts were kept is scanned.
+    """
+    if table_exists(spark, root, "price_ranges"):
+        parts = spark.read.schema("ticker string, first_date date, last_date date, batch string").parquet(table_path(root, "price_ranges"))
+    else:
+        parts = read_prices(spark, root).select("ticker", F.col("date").alias("first_date"), F.col("date").alias("last_date"))
+    return parts.groupBy("ticker").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
 def read_prices(spark: SparkSession, root: str, written: bool = False) -> DataFrame:
     """Every stored price row with its batch, in the stored column order, and when it was ``written``."""
     path = table_path(root, "prices")
@@ -152,6 +178,25 @@ def write_fundamentals(spark: SparkSession, df: DataFrame, root: str) -> DataFra
     return read_fundamentals(spark, root)
 
 
+def write_fact_versions(spark: SparkSession, versions: DataFrame, root: str) -> DataFrame:
+    """Replace the stored fact versions, in folders by the year in which they were replaced.
+
+    Versions still in force lie in the folder of year 9999, so a lookup reads no
+    version that had been replaced in an earlier year.
+    """
+    path = table_path(root, "fact_versions")
+    until = F.coalesce(F.year("known_to"), F.lit(9999)).alias("until_year")
+    (versions.select("*", until).repartition("until_year", F.pmod(F.xxhash64("cik"), F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("until_year").parquet(path))
+    spark.catalog.refreshByPath(path)
+    return read_fact_versions(spark, root)
+
+
+def read_fact_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact versions, with ``until_year``, which their folders are named by."""
+    return spark.read.parquet(table_path(root, "fact_versions"))
+
+
 def stored_quarters(spark: SparkSession, root: str) -> DataFrame:
     """The source quarters present in the stored fundamentals (empty if none)."""
     path = table_path(root, "fundamentals")

@@ -446,3 +446,34 @@ def facts_on(versions: DataFrame, dates: DataFrame) -> DataFrame:
     start, end = F.col("known_from"), F.col("known_to")
     known = F.filter(F.lit(days).cast("array<date>"), lambda day: (day >= start) & (end.isNull() | (day < end)))
     return versions.select(F.explode(known).alias("as_of_date"), *FACT, "value", "adsh", start.alias("filed_date"))
+
+
+def quarterly_statements(fund: DataFrame, as_of) -> DataFrame:
+    """Value of every flow tag for each single quarter, as known on ``as_of``.
+
+    A fact over one quarter is ``reported``.  Otherwise the value is ``derived``: a
+    year-to-date or annual fact less the one over a quarter less that ends 84 to 98
+    days earlier, from as few quarters as possible.  Only the figures of a filing's
+    own period count.  ``fund`` should hold consolidated facts alone.
+    """
+    value = F.col("value")
+    own = fund.where((F.col("uom") == "USD") & F.col("qtrs").between(1, 4) & (F.col("fact_date") == F.col("period_date"))
+                     & value.isNotNull() & ~F.isnan(value))
+    known = facts_as_known(own, as_of)
+    # A company's facts of one tag are bounded by its filings.
+    facts = known.groupBy("cik", "tag").agg(F.collect_list(F.struct("fact_date", "qtrs", "value", "filed_date")).alias("facts"))
+    ends = facts.select("cik", "tag", "facts", F.explode(F.array_distinct(F.col("facts.fact_date"))).alias("quarter_end"))
+
+    def newest(quarters: int, first: int, last: int) -> Column:
+        """The newest fact over so many quarters that ends so many days before the quarter's end."""
+        return F.array_max(F.filter("facts", lambda f: (f["qtrs"] == quarters)
+                                    & F.datediff("quarter_end", f["fact_date"]).between(first, last)))
+
+    one, options = newest(1, 0, 0), []
+    for n in range(2, 5):
+        whole, rest = newest(n, 0, 0), newest(n - 1, 84, 98)
+        options.append(F.when(whole.isNotNull() & rest.isNotNull(), F.struct(
+            (whole["value"] - rest["value"]).alias("value"), F.lit("derived").alias("source"),
+            F.greatest(whole["filed_date"], rest["filed_date"]).alias("known_from"))))
+    reported = F.when(one.isNotNull(), F.struct(one["value"].alias("value"), F.lit("reported").alias("source"), one["filed_date"].alias("known_from")))
+    return ends.withColumn("found", F.coalesce(reported, *options)).where("found is not null").select("cik", "tag", "quarter_end", "found.*")

@@ -179,3 +179,22 @@ def compare_constituents(lists: DataFrame, spells: DataFrame) -> DataFrame:
 def limit_universe(spells: DataFrame, n: int = 40) -> DataFrame:
     """The first ``n`` distinct ever-member tickers in code-point order (a top-k)."""
     return spells.select("ticker").where(F.col("ticker").isNotNull()).distinct().orderBy("ticker").limit(n)
+
+
+def spell_companies(changes: DataFrame, filings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Membership spells with the company that filed under the name the index added.
+
+    Names match in lower case with runs of white space as one blank.  ``cik`` is
+    null if no company, or more than one, filed under the name.  ``registry_cik``
+    is what today's map (ticker, cik) says, which may be a later user of the ticker.
+    """
+    def plain(name: str) -> F.Column:
+        return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
+
+    named = spells_with_rows(changes).join(changes.select(F.col("seq").alias("entry_seq"), F.col("name_added").alias("name")), "entry_seq", "left")
+    filed = filings.groupBy(plain("name").alias("_name")).agg(F.min("cik").alias("_least"), F.max("cik").alias("_most"))
+    return (
+        named.withColumn("_name", plain("name")).join(filed, "_name", "left")
+        .join(registry.withColumnRenamed("cik", "registry_cik"), "ticker", "left")
+        .select("ticker", "entry_date", "exit_date", "name", F.when(F.col("_least") == F.col("_most"), F.col("_least")).alias("cik"), "registry_cik")
+    )

@@ -238,3 +238,29 @@ def adjusted_history(prices: DataFrame, splits: DataFrame, as_of: dt.date | str
     if as_of is not None:
         p = p.where(F.col("date") <= _as_date(as_of))
     return adjust(p, splits, as_of).select("ticker", "date", "close_unadj", "close_adj")
+
+
+def split_audit(prices: DataFrame, bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Every split that the events or the bars report, and whether the closes around it are as traded.
+
+    ``bars`` are the landed bars with their split field; of several that report a
+    split of one day the last delivery counts.  Closes are ``as_traded`` if the
+    split explains part of the move from the close before it to the first one on
+    or after it; bars that were adjusted already do not move.
+    """
+    field = F.col("stock_splits")
+    told = bars.where(F.col("date").isNotNull() & field.isNotNull() & ~F.isnan(field) & (field != 0)).groupBy("ticker", "date").agg(
+        F.max(F.struct("landed_at", "stock_splits"))["stock_splits"].alias("bar_ratio"))
+    both = split_table(splits).withColumnRenamed("ratio", "event_ratio").join(told, ["ticker", "date"], "full").withColumnRenamed("date", "split_date")
+    # A ticker splits a handful of times, so its bars repeat no more often than that.
+    day = F.col("date")
+    around = prices.join(both.select("ticker", "split_date"), "ticker").groupBy("ticker", "split_date").agg(
+        F.max(F.when(day < F.col("split_date"), F.struct("date", "close_unadj")))["close_unadj"].alias("prev_close"),
+        F.min(F.when(day >= F.col("split_date"), F.struct("date", "close_unadj")))["close_unadj"].alias("close"))
+    one, other = F.col("event_ratio"), F.col("bar_ratio")
+    ratio, move = F.coalesce(one, other), F.col("prev_close") / F.col("close")
+    agree = F.abs(one - other) <= 1e-9 * F.greatest(F.abs(one), F.abs(other))
+    traded = F.when((ratio > 0) & (ratio != 1), F.abs(F.log(move / ratio)) < F.abs(F.log(move)))
+    return both.join(around, ["ticker", "split_date"], "left").select(
+        "ticker", "split_date", "event_ratio", "bar_ratio", F.coalesce(agree, F.lit(False)).alias("sources_agree"),
+        "prev_close", "close", traded.alias("as_traded"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.dates import month_ends
@@ -19,7 +19,7 @@ from pitlake.operators import fundamentals as fu
 from pitlake.operators import membership as mb
 from pitlake.operators import prices as pr
 from pitlake.operators import snapshot as sn
-from pitlake.operators.backtest import value_groups
+from pitlake.operators.backtest import index_level, survivor_returns, value_groups
 from pitlake.plans.landed import Landed
 from pitlake.schemas import TTM_FIELDS
 from pitlake.session import materialize
@@ -437,8 +437,6 @@ def snapshot_panel(spark: SparkSession, root: str, dates: Sequence | None = None
 
 def top_market_cap(spark: SparkSession, root: str, dates: Sequence | None = None, k: int = 10) -> DataFrame:
     """The k largest index members by market capitalization on each calendar date."""
-    from pyspark.sql import Window
-
     panel = snapshot_panel(spark, root, dates or month_ends("2010-01-31", PANEL_END))
     w = Window.partitionBy("as_of_date").orderBy(F.col("market_cap").desc(), F.col("ticker"))
     return (
@@ -536,3 +534,55 @@ def stale_member_prices(spark: SparkSession, root: str, dates: Sequence | None =
     prices = lt.prices()
     d = mb.dates_frame(spark, dates or month_ends(PANEL_START, PANEL_END))
     return sn.stale_prices(mb.constituents_on(d, lt.spells()), prices, max_sessions)
+
+
+def survivorship_bias(spark: SparkSession, root: str, dates: Sequence | None = None) -> DataFrame:
+    """What a backtest gains by taking the index members of the last date for the past.
+
+    Returns per holding period (default every month from 2000 on) of the members as
+    they were, and of today's list held throughout.
+    """
+    lt = Landed(spark, root)
+    days = sorted(_date(d) for d in dates or month_ends(PANEL_START, PANEL_END))
+    periods = spark.createDataFrame(list(zip(days, days[1:])), "as_of_date date, next_date date")
+    members = lt.members_on(mb.dates_frame(spark, days))
+    last = members.where(F.col("as_of_date") == F.lit(days[-1])).select("ticker")
+    survivors = last.select("ticker", F.explode(F.lit(days[:-1]).cast("array<date>")).alias("as_of_date"), F.lit(True).alias("survivor"))
+    both = members.withColumn("member", F.lit(True)).join(survivors, ["ticker", "as_of_date"], "full").join(periods, "as_of_date")
+    held = materialize(spark, both.fillna(False, ["member", "survivor"]), "held")
+    bars = lt.raw_bars().join(held.select("ticker").distinct(), "ticker", "left_semi")
+    returns = pr.total_return(pr.process_prices(bars, lt.splits()), lt.dividends())
+    return survivor_returns(held, returns, periods.select("as_of_date"))
+
+
+def index_level_history(spark: SparkSession, root: str, first_date="2010-01-01") -> DataFrame:
+    """Daily level of the capitalization-weighted index of the members of each day, delisted ones included."""
+    lt = Landed(spark, root)
+    days = pr.clean_bars(lt.raw_bars()).select(F.col("date").alias("as_of_date")).where(F.col("as_of_date") >= F.lit(_date(first_date))).distinct()
+    # One row for each session.
+    following = F.lead("as_of_date").over(Window.partitionBy(F.lit(0)).orderBy("as_of_date"))
+    sessions = materialize(spark, days.withColumn("next_date", following), "sessions")
+    members = lt.members_on(sessions)
+    tables = lt.tables_for(members)
+    shares = sn.key_fundamentals(members, tables).select("ticker", "as_of_date", "shares_outstanding")
+    returns = pr.total_return(tables.prices, lt.dividends())
+    return index_level(members.join(sessions, "as_of_date"), returns, shares, sessions)
+
+
+def quarterly_statements(spark: SparkSession, root: str, as_of_date="2025-12-31") -> DataFrame:
+    """Income and cash flow of every company for single quarters, derived where filings give longer periods only."""
+    lt = Landed(spark, root)
+    whole = lt.table("filing_facts").where("segments is null and coreg is null")
+    return fu.quarterly_statements(fu.build_fundamentals(lt.submissions(), read_facts(whole)), _date(as_of_date))
+
+
+def dated_cik_map(spark: SparkSession, root: str) -> DataFrame:
+    """Company behind each index membership spell, found by the name under which it was added."""
+    lt = Landed(spark, root)
+    return mb.spell_companies(lt.changes(), lt.submissions(), fu.resolve_cik(lt.cik_map()))
+
+
+def split_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every split with both vendor sources' ratios and whether the bars around it are as traded."""
+    lt = Landed(spark, root)
+    return pr.split_audit(lt.prices(), lt.raw_bars(), lt.splits())

@@ -25,6 +25,8 @@ ASIDE_NAMES = frozenset("ad ads adv advert advertisement advertising adverts ale
                         "consent cookie cookies disqus dropdown footer gdpr header login masthead menu modal nav navbar navigation "
                         "newsletter notice notices pager pagination popup promo promoted promotion recommended related remark replies "
                         "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Words that go with those in an id without saying what the element holds.
+LAYOUT_NAMES = frozenset("area block bottom box container content inner left list main outer page panel right section site top wrap wrapper".split())
 # Elements of just these names are often longer than the text they follow.
 REMARKS = frozenset("comment comments disqus related replies reply".split())
 # An open element ends where one of these starts inside it.
@@ -35,6 +37,22 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGIONS = frozenset(("", "html", "body", "div", "section", "td", *MAIN))
 
 
+def named_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether an element's class, role or id tells of menus, notices, adverts or comments.
+
+    An id is often made from the words of a heading, like ``related-work``, so all
+    its words must tell; a heading itself is never meant.
+    """
+    if tag in ("html", "body", *HEADINGS):
+        return False
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            words = re.findall("[a-z]+", value.lower())
+            if not ASIDE_NAMES.isdisjoint(words) and (key != "id" or (ASIDE_NAMES | LAYOUT_NAMES).issuperset(words)):
+                return True
+    return False
+
+
 class Line(NamedTuple):
     text: str
     tags: int
@@ -67,7 +85,7 @@ class Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         names = " ".join([v.lower() for k, v in attrs if k in ("class", "id", "role") and v])
-        marked = tag == "form" or (bool(names) and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(re.findall("[a-z]+", names)))
+        marked = tag == "form" or (bool(names) and named_aside(tag, attrs))
         if tag not in INLINE or marked:
             self.end_line()
         if tag not in INLINE:
@@ -222,8 +240,10 @@ def main_text(html: str | None) -> str:
     around = next(path[: path.index(region) + 1] for i in chosen if region in (path := lines[i].path))
     region = next((e for e in around if parser.names[e] in MAIN), None)
     if region is None:
-        region = region_around(lines, chosen.tolist(), parser.names)
-    return " ".join([line.text for line in lines if region in line.path])
+        kept = {region_around(lines, chosen.tolist(), parser.names)}
+    else:
+        kept = parser.core() | {region}  # a page may have several articles
+    return " ".join([line.text for line in lines if not kept.isdisjoint(line.path)])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -36,6 +36,15 @@ def test_names_on_wrappers_of_the_main_text():
     assert main_text(f"<article>{post}{remarks}</article><div class='sidebar'><article>{post}</article></div>") == text
 
 
+def test_ids_made_from_headings_and_several_articles():
+    first = ("<article><h2 id='share-buybacks'>Share buybacks</h2><p>Words about shares that go on for quite a while here.</p>"
+             "<section id='related-work'><h3 id='comments'>Comments</h3><p>Others wrote about it too.</p></section>"
+             "<div id='comments-list'><p>Nice!</p></div></article>")
+    text = "Share buybacks Words about shares that go on for quite a while here. Comments Others wrote about it too."
+    assert main_text(first) == text
+    assert main_text(f"<nav>x</nav>{first}<article><p>Short news.</p></article><p>(c)</p>") == f"{text} Short news."
+
+
 def test_text_around_the_longest_part():
     body = "".join(f"<p>{n} paragraph of the body, which is much longer than all the rest of it.</p>" for n in ("First", "Second", "Third") * 5)
     text = " ".join(re.findall("<p>(.*?)</p>", body))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,7 +23,14 @@ from pitlake.operators.prices import process_prices
 from pitlake.plans.landed import Landed
 from pitlake.schemas import NUMERIC_FACT_SCHEMA, PRICE_COLUMNS, SUBMISSION_SCHEMA
 from pitlake.session import checkpoint_root, materialize, scratch_folder
-from pitlake.sources.archives import archive_lines, inspect_archives, member_table, quarter_completeness
+from pitlake.sources.archives import (
+    archive_lines,
+    folder_lines,
+    inspect_archives,
+    member_table,
+    quarter_completeness,
+    quarter_folders,
+)
 from pitlake.sources.landed import read_numeric_facts, read_submissions
 from pitlake.sources.pages import extract_change_tables, newest_page, normalize_changes
 from pitlake.store.writers import (
@@ -172,17 +179,42 @@ def load_quarter_archives(spark: SparkSession, archives: DataFrame, store_root:
     usable = found.where((F.col("state") == "complete") & F.col("quarter").isNotNull()).select("path", "quarter")
     contents = archives.join(usable, "path", "left_semi")
 
+    built = _from_lines(lambda member: archive_lines(contents, [member]), usable.withColumnRenamed("path", "archive"))
+    write_fundamentals(spark, built, store_root)
+    status = F.when(F.col("state") == "failed", "failed").when(
+        (F.col("state") == "complete") & F.col("quarter").isNotNull(), "written").otherwise("incomplete")
+    return found.select("path", "quarter", status.alias("status"))
+
+
+def _from_lines(lines_of: Callable[[str], DataFrame], quarters: DataFrame) -> DataFrame:
+    """Fundamentals from the text lines of each member; ``quarters`` says which (archive, quarter) they belong to."""
     def rows(member: str, schema) -> DataFrame:
         names = [f.name for f in schema.fields if f.name != "source_quarter"]
-        table = member_table(archive_lines(contents, [member]), names)
-        return table.join(usable.withColumnsRenamed({"path": "archive", "quarter": "source_quarter"}), "archive")
+        return member_table(lines_of(member), names).join(quarters.withColumnRenamed("quarter", "source_quarter"), "archive")
 
     filings = read_submissions(rows("sub.txt", SUBMISSION_SCHEMA)).distinct()
-    facts = read_numeric_facts(rows("num.txt", NUMERIC_FACT_SCHEMA))
-    write_fundamentals(spark, build_fundamentals(filings, facts), store_root)
-    status = F.when(F.col("state") == "failed", "failed").when(
-        (F.col("state") == "complete") & F.col("quarter").isNotNull(), "written").otherwise("incomplete")
-    return found.select("path", "quarter", status.alias("status"))
+    return build_fundamentals(filings, read_numeric_facts(rows("num.txt", NUMERIC_FACT_SCHEMA)))
+
+
+def load_quarter_folders(spark: SparkSession, landing: str, store_root: str) -> DataFrame:
+    """Load stored fundamentals from folders of plain text files, named by quarter.
+
+    All complete folders of a quarter form one data set; quarters already stored
+    stay as they are.  Returns (folder, quarter, status): 'written', 'skipped'
+    (its quarter was stored before), 'incomplete' (a required file is missing, or
+    the name has no quarter) or 'failed' (its quarter could not be read, or gave no rows).
+    """
+    stored = stored_quarters(spark, store_root).withColumn("stored", F.lit(True))
+    found = materialize(spark, quarter_folders(spark, landing).join(stored, "quarter", "left"), "folders")
+    # One row for each folder since the data sets began.
+    new = found.where("complete and stored is null").select("folder", "quarter").collect()
+    if new:
+        quarters = spark.createDataFrame(new, "archive string, quarter string")
+        built = _from_lines(lambda member: folder_lines(spark, [r["folder"] for r in new], member), quarters)
+        _write_quarters(spark, built, sorted({r["quarter"] for r in new}), store_root)
+    now = stored_quarters(spark, store_root).withColumn("now", F.lit(True))
+    status = F.when(~F.col("complete"), "incomplete").when(F.col("stored"), "skipped").when(F.col("now"), "written").otherwise("failed")
+    return _materialize(spark, found.join(now, "quarter", "left").select("folder", "quarter", status.alias("status")))
 
 
 def _write_quarters(spark: SparkSession, built: DataFrame, quarters: list[str], store_root: str) -> list[str]:

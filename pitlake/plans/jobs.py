@@ -10,12 +10,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitlake.functions.dates import month_ends
 from pitlake.jobs import store_jobs as sj
 from pitlake.operators import fundamentals as fu
 from pitlake.operators.membership import membership_timeline
 from pitlake.plans.landed import Landed
+from pitlake.schemas import NUMERIC_FACT_SCHEMA, SUBMISSION_SCHEMA
 from pitlake.session import scratch_folder
 from pitlake.sources import archives as ar
 from pitlake.sources.pages import read_constituent_snapshots as constituent_rows
@@ -57,6 +59,15 @@ def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
     return ar.unpack_archives(Landed(spark, root).table("archive_files"))
 
 
+def archive_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the layout of the quarterly data sets changes, and what a lenient load cuts or turns into null."""
+    def taken(schema: T.StructType) -> T.StructType:
+        return T.StructType([f for f in schema if f.name != "source_quarter"])
+
+    declared = {"sub.txt": taken(SUBMISSION_SCHEMA), "num.txt": taken(NUMERIC_FACT_SCHEMA), "tag.txt": T.StructType([])}
+    return ar.archive_drift(Landed(spark, root).table("archive_files"), declared)
+
+
 def update_prices(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store bars landed up to ``cutoff``, then append what landed after it; the updated store."""
     store = _store(spark)

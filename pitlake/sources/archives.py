@@ -15,8 +15,9 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LANDING_ROOT = "landing/financial-statements"
 # Member files a quarter needs before it can be loaded, in reporting order.
@@ -170,15 +171,95 @@ def member_table(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
     return lines.select("archive", *[_cell(c).alias(c) for c in columns])
 
 
+def readable_archives(archives: DataFrame) -> DataFrame:
+    """Archives whose every member can be read, but for those still under way, whose names start with ``_``."""
+    landed = archives.where(~F.col("path").rlike(r"(^|/)_[^/]*$"))
+    return landed.join(inspect_archives(landed).where("state != 'failed'"), "path", "left_semi")
+
+
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """The rows of the sub, num and tag members of all readable archives.
 
-    Returns (archive, member, line_no, cells); ``cells`` maps each header name to
-    the row's text.  Missing cells are null, those beyond the header are cut.
+    Returns (archive, member, line, cells); ``line`` counts the lines below the
+    header from 1, and ``cells`` maps each header name to the row's text.  Missing
+    cells are null, those beyond the header are cut.
     """
-    readable = archives.join(inspect_archives(archives).where("state != 'failed'"), "path", "left_semi")
     names, values = F.split("header", "\t"), F.split("line", "\t")
     cells = F.map_from_entries(F.transform(
         F.array_distinct(names),
         lambda n: F.struct(n.alias("key"), F.nullif(F.try_element_at(values, F.array_position(names, n).cast("int")), F.lit("")))))
-    return archive_lines(readable).select("archive", "member", "line_no", cells.alias("cells"))
+    rows = archive_lines(readable_archives(archives)).withColumn("cells", cells)
+    return rows.select("archive", "member", F.col("line_no").alias("line"), "cells")
+
+
+def member_headers(archives: DataFrame, members: Iterable[str] = REQUIRED_FILES) -> DataFrame:
+    """(archive, member, header) of the given members, also of those without any line below."""
+    members = tuple(members)
+
+    def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    found = _members(zf)
+                    own = [name for name in members if name in found]
+                    lines = []
+                    for name in own:
+                        with zf.open(found[name]) as raw:
+                            lines.append(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="\n").readline().rstrip("\r\n"))
+                yield pd.DataFrame({"archive": path, "member": own, "header": lines})
+
+    return archives.select("path", "content").mapInPandas(headers, "archive string, member string, header string")
+
+
+def archive_drift(archives: DataFrame, declared: dict[str, T.StructType]) -> DataFrame:
+    """Layout of every member of the readable archives, and what a lenient load loses there.
+
+    ``declared`` names the columns and types that a load takes from each member.  Counts lines
+    with too few or too many cells, and cells with text that its column's type
+    does not take.  ``layout_changed`` compares a header with that of the same
+    member in the archive before it, by path.
+    """
+    usable = readable_archives(archives)
+    cells = F.size(F.split("line", "\t")) - F.size(F.split("header", "\t"))
+    bad = F.lit(0)
+    for member, schema in declared.items():
+        wrong = [F.when(_cell(f.name).isNotNull() & _cell(f.name).try_cast(f.dataType).isNull(), 1).otherwise(0)
+                 for f in schema if f.dataType != T.StringType()]
+        bad = F.when(F.col("member") == member, sum(wrong, F.lit(0))).otherwise(bad)
+    counts = archive_lines(usable, declared).groupBy("archive", "member").agg(
+        F.count("*").alias("lines"), F.count_if(cells < 0).alias("short_lines"), F.count_if(cells > 0).alias("long_lines"), F.sum(bad).alias("bad_cells"))
+    names = F.split("header", "\t")
+    missing = F.array().cast("array<string>")
+    for member, schema in declared.items():
+        missing = F.when(F.col("member") == member, F.array_except(F.array(*(F.lit(n) for n in schema.names)).cast("array<string>"), names)).otherwise(missing)
+    before = F.lag("header").over(Window.partitionBy("member").orderBy("archive"))  # one row for each archive
+    return member_headers(usable, declared).withColumn("_before", before).join(counts, ["archive", "member"], "left").select(
+        "archive", "member", names.alias("header"), missing.alias("missing"),
+        F.coalesce(F.col("header") != F.col("_before"), F.lit(False)).alias("layout_changed"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "short_lines", "long_lines", "bad_cells")))
+
+
+# ---------------------------------------------------------------- folders
+
+
+def quarter_folders(spark: SparkSession, landing: str) -> DataFrame:
+    """(folder, quarter, complete) of the folders of text files below ``landing``; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).select(
+        F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder"), F.regexp_extract("path", "[^/]*$", 0).alias("file"))
+    quarter = F.nullif(F.regexp_extract("folder", "/([0-9]{4}q[1-4])[^/]*$", 1), F.lit(""))
+    required = F.array(*(F.lit(f) for f in REQUIRED_FILES))
+    return files.groupBy("folder").agg(F.collect_set("file").alias("files")).select(
+        "folder", quarter.alias("quarter"), (quarter.isNotNull() & (F.size(F.array_except(required, "files")) == 0)).alias("complete"))
+
+
+def folder_lines(spark: SparkSession, folders: Iterable[str], member: str) -> DataFrame:
+    """Lines of one member file of each folder with its header, like ``archive_lines``.
+
+    Large files are split between tasks.  The header is the line that starts a
+    file; a later line just like it is left out too.
+    """
+    text = spark.read.option("lineSep", "\n").text([f"{folder}/{member}" for folder in folders]).select(
+        F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("archive"), F.col("_metadata.file_block_start").alias("start"),
+        F.regexp_replace("value", "^\ufeff|\r+$", "").alias("line"), F.monotonically_increasing_id().alias("row"))
+    headers = text.where("start = 0").groupBy("archive").agg(F.min_by("line", "row").alias("header"))
+    return text.join(headers, "archive").where("line != '' and line != header").select("archive", "header", "line")

@@ -92,21 +92,6 @@ def read_numeric_facts(facts: DataFrame) -> DataFrame:
     return _bind(facts, NUMERIC_FACT_SCHEMA)
 
 
-def read_tsv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Tab-separated files with a header, every column as text.
-
-    Columns are bound by header name afterwards, so files whose columns come
-    in a different order can be read alike; one scan per header layout.
-    """
-    return (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-
-
 _REGISTRY_ENTRY = "map<string, struct<cik_str: bigint, ticker: string, title: string>>"
 
 

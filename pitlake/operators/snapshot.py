@@ -367,7 +367,7 @@ def stale_prices(keys: DataFrame, prices: DataFrame, max_sessions: int = 5) -> D
     sessions = prices.select("date").distinct()
     w = Window.orderBy("date")
     indexed = sessions.select("date", F.row_number().over(w).alias("pos"))
-    bar = price_as_of(keys, prices)
+    bar = price_and_last_date(keys, prices).drop("last_date")
     d = keys.select("as_of_date").distinct().withColumn("_all", F.lit(0))
     cal = indexed.withColumn("_all", F.lit(0))
     market = asof_backward(d, cal, ["_all"], "as_of_date", "date", ["pos"], "m").select(

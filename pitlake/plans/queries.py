@@ -106,7 +106,7 @@ def price_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the last stored bar on or before its date, however old; no row without one."""
     lt = Landed(spark, root)
     req = lt.requests()
-    m = sn.price_as_of(sn.distinct_keys(req), lt.prices())
+    m = sn.price_and_last_date(sn.distinct_keys(req), lt.prices())
     return req.join(m.where(F.col("bar").isNotNull()), ["ticker", "as_of_date"]).select(
         "request_id", "ticker", "as_of_date",
         "bar.bar_date", "bar.open", "bar.high", "bar.low", "bar.close_unadj", "bar.close_adj", "bar.volume",
@@ -117,7 +117,7 @@ def price_status(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the snapshot's price fields, trading-day flag and stale-price warning."""
     lt = Landed(spark, root)
     req = lt.requests()
-    m = sn.price_as_of(sn.distinct_keys(req), lt.prices())
+    m = sn.price_and_last_date(sn.distinct_keys(req), lt.prices())
     j = req.join(m, ["ticker", "as_of_date"], "left")
     cols = sn.price_fields(F.col("bar"), F.col("as_of_date"))
     return j.select("request_id", *cols).select(
@@ -250,7 +250,7 @@ def member_last_close(spark: SparkSession, root: str, as_of_date=DEFAULT_AS_OF)
     lt = Landed(spark, root)
     d = mb.dates_frame(spark, [_date(as_of_date)])
     members = mb.constituents_on(d, lt.spells())
-    m = sn.price_as_of(members, lt.prices())
+    m = sn.price_and_last_date(members, lt.prices())
     return m.select("ticker", F.col("bar.bar_date").alias("bar_date"), F.col("bar.close_unadj").alias("close"))
 
 
@@ -398,8 +398,14 @@ def free_cash_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def valuation_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Per request, market capitalization, P/E and P/B from the unadjusted close."""
-    snap = point_in_time_snapshot(spark, root)
-    return snap.select("request_id", "market_cap", "pe_ratio", "pb_ratio")
+    lt = Landed(spark, root)
+    req = lt.requests()
+    keys = sn.distinct_keys(req)
+    tables = lt.tables_for(keys)
+    found = sn.price_and_last_date(keys, tables.prices).join(sn.key_fundamentals(keys, tables), ["ticker", "as_of_date"])
+    inputs = [F.col(c) for c in ("bar.close_unadj", "shares_outstanding", "eps_basic_ttm", "stockholders_equity")]
+    return req.join(found.select("ticker", "as_of_date", *sn.valuation(*inputs)), ["ticker", "as_of_date"], "left").select(
+        "request_id", "market_cap", "pe_ratio", "pb_ratio")
 
 
 # ---------------------------------------------------------------- snapshots

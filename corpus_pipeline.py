@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, root)``, works on all documents that the stage
 before it kept, and returns the documents it keeps, with the same columns; the
-last returns how much of each document the mix takes.  Every stage's result is
-written as Parquet and read again, so a lost executor costs one stage at most.
+last adds how much of each document the mix takes, so its result is the corpus to
+train on.  Every stage's result is written as Parquet and read again, so a lost
+executor costs one stage at most.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ SURE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose text is in one of the labelled languages with some certainty."""
-    found = identify(spark, docs, docs.where(~held_out(F.col("doc_id"))))
-    return found.where((F.col("language.pred") != UNKNOWN) & (F.col("language.score") >= SURE)).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    found = identify(spark, rows, docs.where(~held_out(F.col("doc_id"))))
+    return found.where((F.col("language.pred") != UNKNOWN) & (F.col("language.score") >= SURE)).select("doc.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,7 +52,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """How many words of each document the weighted mix takes."""
+    """All documents with the number of words that the weighted mix takes of each, ``taken``."""
     return mix_sources(docs)
 
 
@@ -64,7 +66,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` under ``root``."""
+    """Apply all stages to the table ``documents`` under ``root``.
+
+    Returns the documents kept, with all their columns and the text as cut, and
+    ``size, source_size, target, taken`` of the mix.
+    """
     ws = Workspace(spark, "corpus")
     docs, before = spark.read.parquet(f"{root}/documents.parquet"), None
     for name, stage in STAGES:

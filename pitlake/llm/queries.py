@@ -42,7 +42,7 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from every document."""
-    return mix_sources(read(spark, root, "documents"))
+    return mix_sources(read(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,18 @@ def test_mix_of_nothing(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
     got = mix_sources(spark.createDataFrame([(1, None, None)], "doc_id long, text string, source string")).collect()
     assert got[0].taken == 0 and got[0].target == 0
+
+
+def test_mix_keeps_the_rows(spark):
+    """Every column stays; repeated rows, and rows without an id, count one by one."""
+    rows = [(None, f"no id {i}", "a", 1, "x") for i in range(200)] + [(7, "same row", "b", 2, None)] * 50 + [(8, "w " * 90, None, 3, "y")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, range int, size string")
+    got = mix_sources(table)
+    assert got.columns == ["doc_id", "text", "source", "range", "size", "source_size", "target", "taken"]
+    got = got.collect()
+    assert sorted(map(str, ((r.doc_id, r.text, r.source, r.range) for r in got))) == sorted(str(r[:4]) for r in rows)
+    for source, in {(r.source,) for r in got}:
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
+        # All but one row are taken equally often, or once more.
+        assert sum(r.taken % r["size"] > 0 for r in own) <= 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,55 +55,25 @@ def conform_prices(df: DataFrame) -> DataFrame:
     return df.select(*cast)
 
 
-def _table_name(path: str) -> str:
-    return "pitlake_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def replace_partition(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
-                      static: dict[str, str], dynamic: list[str]) -> None:
-    """Replace every row under the static partition spec with ``df``.
-
-    Uses ``INSERT OVERWRITE ... PARTITION (k='v', d)`` in static overwrite
-    mode, which removes all sub-partitions of the spec, so a rewritten unit
-    never keeps rows of an earlier write.  Other units stay untouched.
-    """
-    name = _table_name(path)
-    parts = list(static) + dynamic
-    data_cols = [f for f in schema.fields if f.name not in parts]
-    full = T.StructType(data_cols + [schema[p] for p in parts])
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(full)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
-    )
-    view = f"{name}_src"
-    df.select(*[f.name for f in data_cols], *dynamic).createOrReplaceTempView(view)
-    spec = ", ".join([f"{k} = '{v}'" for k, v in static.items()] + dynamic)
-    cols = ", ".join(f"`{f.name}`" for f in data_cols) + (", " + ", ".join(dynamic) if dynamic else "")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {cols} FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.refreshByPath(path)
-
-
 def write_prices(spark: SparkSession, df: DataFrame, root: str, batch: str) -> DataFrame:
     """Validate processed prices and store them as batch ``batch``, partitioned by date.
 
     Rewriting a batch replaces all its rows; other batches are kept, so two
-    batches may hold the same (ticker, date).  Returns the stored table.
+    batches may hold the same (ticker, date).  The old rows stay in place until
+    the new ones are complete: one commit replaces every date of either, and a date
+    that the new rows lack gets a row marked ``emptied``, which no reader returns.
+    Returns the stored table.
     """
-    ok = conform_prices(df)
     path = table_path(root, "prices")
-    schema = T.StructType(PRICE_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    replace_partition(spark, ok.repartition("date"), path, schema, {"batch": batch}, ["date"])
+    new = conform_prices(df).withColumns({"written": F.current_timestamp(), "emptied": F.lit(None).cast("boolean")})
+    if table_exists(spark, root, "prices"):
+        # One row for each session of the batch at most.
+        dates = read_prices(spark, root).where(F.col("batch") == batch).select("date").distinct().collect()
+        old = spark.createDataFrame(dates, "date date").withColumn("emptied", F.lit(True))
+        new = new.unionByName(old, allowMissingColumns=True)
+    (new.withColumn("batch", F.lit(batch)).repartition("date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "date").parquet(path))
+    spark.catalog.refreshByPath(path)
     _write_ranges(spark, root, batch)
     return read_prices(spark, root)
 
@@ -114,10 +82,12 @@ def _write_ranges(spark: SparkSession, root: str, batch: str) -> None:
     """Keep the first and last date of every ticker in the batch just written.
 
     Only the batch's tickers are read; dates come from folder names.  If a write
-    stops before this step, running it again mends the ranges.
+    stops before this step, running it again mends the ranges.  A row without dates
+    makes sure that a batch left without prices replaces its old ranges too.
     """
     rows = read_prices(spark, root).where(F.col("batch") == batch)
     ranges = rows.groupBy("ticker").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    ranges = ranges.unionByName(spark.createDataFrame([(None, None, None)], ranges.schema))
     (ranges.withColumn("batch", F.lit(batch)).coalesce(8).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path(root, "price_ranges")))
     spark.catalog.refreshByPath(table_path(root, "price_ranges"))
@@ -129,18 +99,24 @@ def price_ranges(spark: SparkSession, root: str) -> DataFrame:
     Only a store written before the parts were kept is scanned.
     """
     if table_exists(spark, root, "price_ranges"):
-        parts = spark.read.schema("ticker string, first_date date, last_date date, batch string").parquet(table_path(root, "price_ranges"))
+        parts = spark.read.schema("ticker string, first_date date, last_date date, batch string").parquet(
+            table_path(root, "price_ranges")).where("first_date is not null")
     else:
         parts = read_prices(spark, root).select("ticker", F.col("date").alias("first_date"), F.col("date").alias("last_date"))
     return parts.groupBy("ticker").agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
 def read_prices(spark: SparkSession, root: str, written: bool = False) -> DataFrame:
-    """Every stored price row with its batch, in the stored column order, and when it was ``written``."""
+    """Every stored price row with its batch, in the stored column order, and when it was ``written``.
+
+    The time is stored with the rows, so a copied store gives the same answers.
+    Only for files written before that was so, it is the time of the file.
+    """
     path = table_path(root, "prices")
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast(PRICE_SCHEMA[c].dataType) for c in PRICE_COLUMNS], F.col("batch").cast("string"),
-                     *([F.col("_metadata.file_modification_time").alias("written")] if written else []))
+    schema = T.StructType([*PRICE_SCHEMA.fields]).add("written", "timestamp").add("emptied", "boolean").add("batch", "string")
+    df = spark.read.schema(schema).option("basePath", path).parquet(path).where("emptied is null")
+    time = F.coalesce("written", F.col("_metadata.file_modification_time")).alias("written")
+    return df.select(*PRICE_COLUMNS, "batch", *([time] if written else []))
 
 
 def current_prices(spark: SparkSession, root: str) -> DataFrame:

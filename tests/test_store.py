@@ -1,5 +1,7 @@
 import datetime as dt
+import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,27 @@ def test_write_prices_batches_replace_and_coexist(spark, root):
     assert got == [("b1", D(2024, 1, 4), 3.0), ("b2", D(2024, 1, 3), 9.0)]
 
 
+def test_a_failed_write_leaves_the_batch_as_it_was(spark, root):
+    old = rows(spark, [(D(2024, 1, 2), "A", 1.0), (D(2024, 1, 3), "A", 2.0)])
+    wr.write_prices(spark, old, root, "b1")
+    new = rows(spark, [(D(2024, 1, 2), "A", 7.0), (D(2024, 1, 4), "B", 8.0)])
+    stops = F.when(F.col("ticker") == "B", F.raise_error(F.lit("stop")).cast("double")).otherwise(F.col("open"))
+    with pytest.raises(Exception, match="stop"):
+        wr.write_prices(spark, new.withColumn("open", stops), root, "b1")
+    assert sorted(r.close_unadj for r in wr.read_prices(spark, root).collect()) == [1.0, 2.0]
+    assert wr.write_prices(spark, new.limit(0), root, "b1").count() == 0
+    assert wr.price_ranges(spark, root).count() == 0
+
+
+def test_the_last_write_wins_whatever_the_file_times(spark, root):
+    for batch, close in (("z", 1.0), ("007", 2.0)):
+        wr.write_prices(spark, rows(spark, [(D(2024, 1, 2), "A", close)]), root, batch)
+    for file in Path(root, "prices", "batch=z").rglob("*.parquet"):
+        os.utime(file, (4e9, 4e9))
+    assert [r.close_unadj for r in wr.current_prices(spark, root).collect()] == [2.0]
+    assert {r.batch for r in wr.read_prices(spark, root).collect()} == {"z", "007"}
+
+
 def test_conform_rejects_and_casts(spark):
     good = rows(spark, [(D(2024, 1, 2), "A", 1.0)])
     with pytest.raises(wr.SchemaError):

@@ -2,7 +2,7 @@
 
 Layout under a store root::
 
-    prices/batch=<b>/date=<d>/      one replaceable unit per landing batch
+    prices/batch=<b>/date=<d>/      one replaceable unit per landing batch (read through ``read_prices``)
     fundamentals/quarter=<q>/       one replaceable unit per source quarter
     membership/                     the timeline, replaced whole
     cik_map/, splits/, dividends/   replaced whole

@@ -18,13 +18,16 @@ from pitlake.store.writers import read_fundamentals, table_exists, table_path, w
 # Ticker buckets of the streaming price store; one bucket is the unit a
 # micro-batch rewrites, so its size bounds the work per affected bucket.
 PRICE_BUCKETS = 64
+# Landed files are read in micro-batches of about this size, so that many small
+# files do not cost a round of jobs each.
+BATCH_BYTES = 512 * 1024 * 1024
 
 
-def _file_stream(spark: SparkSession, table: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, table: str, schema, batch_bytes: int) -> DataFrame:
     """New Parquet files of a table, which is one file, a folder of part files or a pattern of those."""
     if not set(table) & set("*?[{"):
         table = f"{table[:-1]}[{table[-1]}]"  # as a pattern, since a stream takes a plain path for a folder
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(table)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(table)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -34,6 +37,20 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+def _for_new_parts(parts: DataFrame, update, checkpoint: str) -> None:
+    """Call ``update`` once with the distinct folder values of all stored files that are new since its last success.
+
+    ``parts`` streams one folder column of stored tables.  A run that stopped
+    between storing rows and updating what derives from them is made up for by the next.
+    """
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        values = [r[0] for r in batch.distinct().collect()]
+        if values:
+            update(values)
+
+    _run(parts.writeStream.foreachBatch(run), f"{checkpoint}/derived")
+
+
 def _bucket(col: str = "ticker", n: int = PRICE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
@@ -88,7 +105,7 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
         ).withColumn("bucket", _bucket(n=buckets))
         _replace_buckets(spark, prices, prices_path)
 
-    stream = _file_stream(spark, landing, sample.schema)
+    stream = _file_stream(spark, landing, sample.schema, batch_bytes=1)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
     if not table_exists(spark, store_root, "prices_current"):
         return spark.createDataFrame([], "date date, ticker string, open double, high double, low double, "
@@ -121,61 +138,54 @@ def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTab
             .parquet(out_path)
         )
 
-    stream = _file_stream(spark, landing, sample.schema)
+    stream = _file_stream(spark, landing, sample.schema, batch_bytes=1)
     _run(stream.writeStream.foreachBatch(answer), checkpoint)
     spark.catalog.refreshByPath(out_path)
     return spark.read.parquet(out_path).drop("epoch")
 
 
-def stream_new_filings(spark: SparkSession, filings: str, filing_facts: str, store_root: str, checkpoint: str) -> DataFrame:
+def stream_new_filings(spark: SparkSession, filings: str, filing_facts: str, store_root: str, checkpoint: str,
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Build fundamentals continuously as filing index and fact files land.
 
-    Both file streams feed one query.  Each micro-batch first lands its
-    raw rows in ``raw_filings`` and ``raw_facts`` (partition per source
-    quarter and micro-batch, replaced on replay), then rebuilds the
-    fundamentals of every source quarter it touched from all raw rows of
-    that quarter.  A fact arriving before its filing is joined when the
-    filing lands; the final store equals a batch build.
+    Both file streams feed one query.  Each micro-batch lands its raw rows in
+    ``raw_filings`` and ``raw_facts`` (partition per source quarter and
+    micro-batch, replaced on replay).  Once all landed files are in, the
+    fundamentals of every source quarter that got rows are rebuilt from all raw
+    rows of that quarter, once for each run.  A fact arriving before its filing is
+    joined when the filing lands; the final store equals a batch build.
     """
     checkpoint_root(spark)
-    subs_schema = spark.read.parquet(filings).schema
-    facts_schema = spark.read.parquet(filing_facts).schema
-    subs = _file_stream(spark, filings, subs_schema).withColumn("_kind", F.lit("sub"))
-    facts = _file_stream(spark, filing_facts, facts_schema).withColumn("_kind", F.lit("num"))
-    both = subs.unionByName(facts, allowMissingColumns=True)
-    raw_subs = table_path(store_root, "raw_filings")
-    raw_facts = table_path(store_root, "raw_facts")
-    sub_cols = [f.name for f in subs_schema.fields]
-    fact_cols = [f.name for f in facts_schema.fields]
+    schemas = {"raw_filings": spark.read.parquet(filings).schema, "raw_facts": spark.read.parquet(filing_facts).schema}
+    subs, facts = (_file_stream(spark, path, schema, batch_bytes).withColumn("_table", F.lit(name))
+                   for path, (name, schema) in zip((filings, filing_facts), schemas.items()))
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        b = materialize(spark, batch, "stream-filing-rows")
-        kinds = {r["_kind"] for r in b.select("_kind").distinct().collect()}
-        for kind, cols, path in (("sub", sub_cols, raw_subs), ("num", fact_cols, raw_facts)):
-            if kind not in kinds:
-                continue
-            part = b.where(F.col("_kind") == kind).select(*cols).withColumn("epoch", F.lit(epoch_id))
+        for name, schema in schemas.items():
+            path = table_path(store_root, name)
             (
-                part.write.mode("overwrite")
+                batch.where(F.col("_table") == name).select(*schema.names, F.lit(epoch_id).alias("epoch"))
+                # Several tasks, and so files, for each quarter.
+                .repartition("source_quarter", F.pmod(F.xxhash64("adsh"), F.lit(8)))
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("source_quarter", "epoch")
                 .parquet(path)
             )
             spark.catalog.refreshByPath(path)
-        touched = b.select("source_quarter").distinct()
-        if touched.limit(1).count() == 0 or not (table_exists(spark, store_root, "raw_filings")
-                                                 and table_exists(spark, store_root, "raw_facts")):
-            return
-        s = spark.read.parquet(raw_subs).join(F.broadcast(touched), "source_quarter", "left_semi").drop("epoch")
-        f = spark.read.parquet(raw_facts).join(F.broadcast(touched), "source_quarter", "left_semi").drop("epoch")
-        fund = materialize(spark, build_fundamentals(read_submissions(s), read_numeric_facts(f)), "stream-quarters")
-        if fund.limit(1).count() > 0:
-            write_fundamentals(spark, fund, store_root)
 
-    _run(both.writeStream.foreachBatch(land), checkpoint)
+    def rebuild(quarters: list[str]) -> None:
+        s, f = (spark.read.schema(schema).parquet(table_path(store_root, name)).where(F.col("source_quarter").isin(quarters))
+                for name, schema in schemas.items())
+        write_fundamentals(spark, build_fundamentals(read_submissions(s), read_numeric_facts(f)), store_root)
+
+    _run(subs.unionByName(facts, allowMissingColumns=True).writeStream.foreachBatch(land), checkpoint)
+    if all(table_exists(spark, store_root, name) for name in schemas):
+        landed = [spark.readStream.schema("source_quarter string").parquet(table_path(store_root, name)).select("source_quarter")
+                  for name in schemas]
+        _for_new_parts(landed[0].unionByName(landed[1]), rebuild, checkpoint)
     if not table_exists(spark, store_root, "fundamentals"):
         return spark.createDataFrame([], build_fundamentals(
-            read_submissions(spark.createDataFrame([], subs_schema)),
-            read_numeric_facts(spark.createDataFrame([], facts_schema)),
+            *(read(spark.createDataFrame([], schema)) for read, schema in zip((read_submissions, read_numeric_facts), schemas.values()))
         ).schema)
     return read_fundamentals(spark, store_root)

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.fundamentals import build_fundamentals
-from pitlake.operators.prices import adjust, clean_bars, gap_flags, latest_delivery
+from pitlake.operators.prices import clean_bars, process_prices
 from pitlake.operators.snapshot import StoreTables, point_in_time_snapshot
 from pitlake.schemas import PRICE_COLUMNS
 from pitlake.session import checkpoint_root, materialize
 from pitlake.sources.landed import read_numeric_facts, read_raw_bars, read_submissions
 from pitlake.store.writers import read_fundamentals, table_exists, table_path, write_fundamentals
 
-# Ticker buckets of the streaming price store; one bucket is the unit a
-# micro-batch rewrites, so its size bounds the work per affected bucket.
+# Ticker buckets of the streaming price store; one bucket is the unit whose
+# prices are recomputed, so its size bounds the work per affected bucket.
 PRICE_BUCKETS = 64
 # Landed files are read in micro-batches of about this size, so that many small
 # files do not cost a round of jobs each.
 BATCH_BYTES = 512 * 1024 * 1024
+# What a stored delivery keeps of a landed bar.
+DELIVERY_COLUMNS = ["ticker", "date", "landed_at", "close", "volume", "open", "high", "low", "stock_splits"]
 
 
 def _file_stream(spark: SparkSession, table: str, schema, batch_bytes: int) -> DataFrame:
@@ -55,58 +57,44 @@ def _bucket(col: str = "ticker", n: int = PRICE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
 
 
-def _replace_buckets(spark: SparkSession, df: DataFrame, path: str) -> None:
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-    spark.catalog.refreshByPath(path)
-
-
 def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, store_root: str,
-                         checkpoint: str, buckets: int = PRICE_BUCKETS) -> DataFrame:
+                         checkpoint: str, buckets: int = PRICE_BUCKETS, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep stored prices current from a stream of landed bar files.
 
-    Per micro-batch: the winning delivery per (ticker, session) is merged
-    into the ``deliveries`` table of the affected ticker buckets, and those
-    buckets' prices are recomputed (clean, adjust with all splits,
-    gap-flag against the previous surviving session), so a late or
-    re-delivered bar also fixes its neighbour's flag.  The final store
-    equals a batch rebuild over every landed bar.
+    Each micro-batch adds its clean bars to the ``deliveries`` table, by ticker
+    bucket.  Once all landed files are in, the prices of the buckets that got bars
+    are recomputed from all their deliveries (winning delivery per session, all
+    splits, gap flags against the previous surviving session), so a late or
+    re-delivered bar also fixes its neighbour's flag, and a stored price is written
+    once for each run, however many files landed.  A replayed micro-batch only
+    repeats deliveries.  The final store equals a batch rebuild over every landed bar.
     """
     checkpoint_root(spark)
     sample = spark.read.parquet(landing)
     deliveries = table_path(store_root, "deliveries")
     prices_path = table_path(store_root, "prices_current")
-    split_rows = materialize(spark, splits, "stream-splits")
-
-    def merge(batch: DataFrame, epoch_id: int) -> None:
-        new = latest_delivery(clean_bars(read_raw_bars(batch))).withColumn("bucket", _bucket(n=buckets))
-        new = materialize(spark, new, "stream-new-bars")
-        hit = new.select("bucket").distinct()
-        if hit.limit(1).count() == 0:
-            return
-        if table_exists(spark, store_root, "deliveries"):
-            old = spark.read.parquet(deliveries).join(F.broadcast(hit), "bucket", "left_semi")
-            merged = latest_delivery(old.drop("bucket").unionByName(new.drop("bucket")))
-        else:
-            merged = new.drop("bucket")
-        merged = materialize(spark, merged.withColumn("bucket", _bucket(n=buckets)), "stream-merged-bars")
-        _replace_buckets(spark, merged, deliveries)
-        flagged = gap_flags(merged.drop("bucket"))
-        prices = adjust(flagged.withColumnRenamed("close", "close_unadj"), split_rows).select(
-            "date", "ticker", "open", "high", "low", "close_unadj", "close_adj",
-            F.col("volume").cast("bigint").alias("volume"),
-            F.coalesce(F.col("volume") == 0, F.lit(False)).alias("volume_zero"),
-            "price_gap_flag",
-        ).withColumn("bucket", _bucket(n=buckets))
-        _replace_buckets(spark, prices, prices_path)
 
-    stream = _file_stream(spark, landing, sample.schema, batch_bytes=1)
-    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        new = clean_bars(read_raw_bars(batch)).select(*DELIVERY_COLUMNS, _bucket(n=buckets).alias("bucket"))
+        new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(deliveries)
+        spark.catalog.refreshByPath(deliveries)
+
+    def reprice(hit: list[int]) -> None:
+        # Dealt out by ticker once, which serves every step up to the write.
+        bars = spark.read.parquet(deliveries).where(F.col("bucket").isin(hit)).repartition("ticker")
+        prices = process_prices(bars, splits).withColumn("bucket", _bucket(n=buckets))
+        (
+            prices.repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(prices_path)
+        )
+        spark.catalog.refreshByPath(prices_path)
+
+    _run(_file_stream(spark, landing, sample.schema, batch_bytes).writeStream.foreachBatch(land), checkpoint)
+    if table_exists(spark, store_root, "deliveries"):
+        _for_new_parts(spark.readStream.schema("bucket int").parquet(deliveries).select("bucket"), reprice, checkpoint)
     if not table_exists(spark, store_root, "prices_current"):
         return spark.createDataFrame([], "date date, ticker string, open double, high double, low double, "
                                          "close_unadj double, close_adj double, volume bigint, "

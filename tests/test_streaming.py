@@ -1,3 +1,4 @@
+import datetime as dt
 import uuid
 from collections import Counter
 
@@ -5,9 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pitlake.operators.prices import process_prices
 from pitlake.plans.landed import Landed
+from pitlake.sources.landed import read_raw_bars
 from pitlake.streaming.jobs import stream_new_filings, stream_price_updates
 
+BARS = ("ticker string, bar_ts timestamp, open double, high double, low double, close double, volume bigint, "
+        "dividends double, stock_splits double, batch string, landed_at timestamp")
 FILINGS = ("adsh string, cik bigint, name string, form string, period string, filed string, prevrpt int, fy int, fp string, "
            "source_quarter string")
 FACTS = "adsh string, tag string, version string, ddate string, qtrs int, uom string, value double, source_quarter string"
@@ -26,6 +31,52 @@ def written(monkeypatch):
     return paths
 
 
+def _bar(ticker, day, close, landed):
+    return (ticker, dt.datetime(2024, 1, day, 15), close, close, close, close, 100, 0.0, 0.0, "b", dt.datetime(2024, 2, landed))
+
+
+def _rows(df):
+    return Counter(map(repr, df.collect()))
+
+
+def test_stored_prices_are_written_once_however_many_files_landed(spark, tmp_path, written):
+    splits = spark.createDataFrame([(dt.date(2024, 1, 9), 2.0, "A")], "date date, split_ratio double, ticker string")
+    landing, store, checkpoint = (str(tmp_path / x) for x in ("landing", "store", "ck"))
+
+    def land(*bars):
+        for bar in bars:
+            spark.createDataFrame([bar], BARS).coalesce(1).write.mode("append").parquet(landing)
+
+    def want():
+        return _rows(process_prices(read_raw_bars(spark.read.parquet(landing)), splits))
+
+    land(_bar("A", 8, 10.0, 1), _bar("A", 10, 30.0, 2), _bar("B", 8, 5.0, 3))
+    assert _rows(stream_price_updates(spark, landing, splits, store, checkpoint)) == want()
+    assert written["prices_current"] == 1
+    # A late session mends the flag of the one after it, and a bar comes again; each file is a micro-batch.
+    land(_bar("A", 9, 25.0, 4), _bar("B", 8, 6.0, 5))
+    got = stream_price_updates(spark, landing, splits, store, checkpoint, batch_bytes=1)
+    assert _rows(got) == want() and got.where("ticker = 'A' and date = '2024-01-10' and not price_gap_flag").count() == 1
+    assert written["prices_current"] == 2
+    assert _rows(stream_price_updates(spark, landing, splits, store, checkpoint)) == want()
+    assert written["prices_current"] == 2
+
+
+def test_prices_missed_by_a_stopped_run_are_written_by_the_next(spark, tmp_path, monkeypatch):
+    splits = spark.createDataFrame([], "date date, split_ratio double, ticker string")
+    args = (str(tmp_path / "landing"), splits, str(tmp_path / "store"), str(tmp_path / "ck"))
+    spark.createDataFrame([_bar("A", 8, 10.0, 1)], BARS).write.parquet(args[0])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr("pitlake.streaming.jobs.process_prices", stop)
+        with pytest.raises(Exception, match="stopped"):
+            stream_price_updates(spark, *args)
+    assert [r.close_unadj for r in stream_price_updates(spark, *args).collect()] == [10.0]
+
+
 def test_quarters_are_rebuilt_once_however_many_files_landed(spark, tmp_path, written):
     filings, facts, store, checkpoint = (str(tmp_path / x) for x in ("filings", "facts", "store", "ck"))
 
@@ -57,7 +108,7 @@ def test_price_stream_over_batches_equals_batch_build(spark, data_dir, tmp_path)
     # Then every bar delivered once more, as a re-delivery.
     bars.write.parquet(f"{landing}/all")
     got = stream_price_updates(spark, landing + "/*/*.parquet", lt.splits(), str(tmp_path / "store"),
-                               str(tmp_path / f"ck-{uuid.uuid4().hex[:6]}"))
+                               str(tmp_path / f"ck-{uuid.uuid4().hex[:6]}"), batch_bytes=1)
     want = lt.prices()
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.collect()}
 

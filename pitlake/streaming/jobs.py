@@ -103,11 +103,12 @@ def stream_price_updates(spark: SparkSession, landing: str, splits: DataFrame, s
 
 
 def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTables, out_path: str,
-                             checkpoint: str) -> DataFrame:
+                             checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Answer lookup requests arriving as files against a static store.
 
     ``tables`` should be written tables, since every micro-batch reads them; the
-    fundamentals states are written once if absent.  Answers are written as partition
+    fundamentals states are written once if absent.  Small request files are answered
+    together, and only prices of requested tickers are sorted for them.  Answers are written as partition
     ``epoch=<id>``, replaced if the batch is replayed, so every request_id
     appears exactly once.
     """
@@ -118,7 +119,8 @@ def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTab
 
     def answer(batch: DataFrame, epoch_id: int) -> None:
         req = batch.select("request_id", "ticker", "as_of_date")
-        out = point_in_time_snapshot(req, static).withColumn("epoch", F.lit(epoch_id))
+        asked = static.prices.join(req.select("ticker").distinct(), "ticker", "left_semi")
+        out = point_in_time_snapshot(req, replace(static, prices=asked)).withColumn("epoch", F.lit(epoch_id))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -126,7 +128,7 @@ def stream_snapshot_requests(spark: SparkSession, landing: str, tables: StoreTab
             .parquet(out_path)
         )
 
-    stream = _file_stream(spark, landing, sample.schema, batch_bytes=1)
+    stream = _file_stream(spark, landing, sample.schema, batch_bytes)
     _run(stream.writeStream.foreachBatch(answer), checkpoint)
     spark.catalog.refreshByPath(out_path)
     return spark.read.parquet(out_path).drop("epoch")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitlake.operators.prices import process_prices
+from pitlake.operators.snapshot import StoreTables, point_in_time_snapshot
 from pitlake.plans.landed import Landed
+from pitlake.schemas import CIK_MAP_SCHEMA, FUNDAMENTALS_SCHEMA, MEMBERSHIP_SCHEMA, PRICE_SCHEMA
 from pitlake.sources.landed import read_raw_bars
-from pitlake.streaming.jobs import stream_new_filings, stream_price_updates
+from pitlake.streaming.jobs import stream_new_filings, stream_price_updates, stream_snapshot_requests
 
 BARS = ("ticker string, bar_ts timestamp, open double, high double, low double, close double, volume bigint, "
         "dividends double, stock_splits double, batch string, landed_at timestamp")
@@ -96,6 +98,21 @@ def test_quarters_are_rebuilt_once_however_many_files_landed(spark, tmp_path, wr
     assert written["fundamentals"] == 2
 
 
+def test_small_request_files_are_answered_together(spark, tmp_path, written):
+    day = dt.date(2024, 1, 8)
+    tables = StoreTables(
+        prices=spark.createDataFrame([(day, t, 1.0, 1.0, 1.0, 1.0, 1.0, 10, False, False) for t in "ABC"], PRICE_SCHEMA),
+        spells=spark.createDataFrame([], MEMBERSHIP_SCHEMA), cik_map=spark.createDataFrame([], CIK_MAP_SCHEMA),
+        fundamentals=spark.createDataFrame([], FUNDAMENTALS_SCHEMA))
+    requests = str(tmp_path / "requests")
+    for row in ((1, "A", day), (2, "B", dt.date(2024, 1, 9)), (3, "none", day), (4, None, day)):
+        spark.createDataFrame([row], "request_id bigint, ticker string, as_of_date date").coalesce(1).write.mode("append").parquet(requests)
+    want = _rows(point_in_time_snapshot(spark.read.parquet(requests), tables))
+    assert _rows(stream_snapshot_requests(spark, requests, tables, str(tmp_path / "together"), str(tmp_path / "ck1"))) == want
+    assert _rows(stream_snapshot_requests(spark, requests, tables, str(tmp_path / "single"), str(tmp_path / "ck2"), batch_bytes=1)) == want
+    assert (written["together"], written["single"]) == (1, 4)
+
+
 @pytest.mark.slow
 def test_price_stream_over_batches_equals_batch_build(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"

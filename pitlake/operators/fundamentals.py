@@ -445,6 +445,8 @@ def facts_on(versions: DataFrame, dates: DataFrame) -> DataFrame:
         versions = versions.where(F.col("until_year") >= days[0].year)
     start, end = F.col("known_from"), F.col("known_to")
     known = F.filter(F.lit(days).cast("array<date>"), lambda day: (day >= start) & (end.isNull() | (day < end)))
+    # A version gives up to one row a date, so even few of them are work for every core.
+    versions = versions.repartition(8 * versions.sparkSession.sparkContext.defaultParallelism, "adsh")
     return versions.select(F.explode(known).alias("as_of_date"), *FACT, "value", "adsh", start.alias("filed_date"))
 
 

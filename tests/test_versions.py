@@ -33,6 +33,14 @@ def test_one_run_over_many_dates_equals_single_lookups(spark, fund, tmp_path):
     assert facts_on(stored, table.where("as_of_date is null")).count() == 0
 
 
+def test_few_large_files_of_versions_are_work_for_many_tasks(spark):
+    rows = [(1, "Assets", 0, D(2019, 12, 31), D(2020, 1, 1), None, float(i), f"a{i}") for i in range(50)]
+    versions = spark.createDataFrame(rows, "cik long, tag string, qtrs tinyint, fact_date date, known_from date, known_to date, value double, adsh string").coalesce(1)
+    found = facts_on(versions, spark.createDataFrame([(D(2021, 1, m),) for m in (1, 2)], "as_of_date date"))
+    assert found.count() == 100
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_later_repeats_and_ties_make_versions(spark):
     rows = [("a1", D(2020, 2, 1), 5.0), ("a3", D(2020, 2, 1), None), ("a2", D(2020, 2, 1), 7.0), ("b", D(2021, 2, 1), 5.0), ("c", None, 1.0)]
     fund = spark.createDataFrame([(1, "Assets", 0, D(2019, 12, 31), *r) for r in rows],
